@@ -1,0 +1,19 @@
+"""The supplier scorecard against independent DuckDB SQL over the same tables."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import pytest
+from conftest import assert_same_rows, duckdb_query, scale_dir
+
+from supplymart.plans.model import SupplyChainModel
+
+SQL = (Path(__file__).resolve().parents[1] / "supplymart/operators/kpi_supplier_scorecard.sql").read_text()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scorecard_matches_sql(spark, scale):
+    source = scale_dir(scale)
+    got = SupplyChainModel.from_source_dir(spark, source).kpi_supplier_scorecard.collect()
+    assert_same_rows(got, duckdb_query(source, SQL), ["supplier_id"])
