@@ -16,16 +16,18 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.ui.showConsoleProgress": "false",
 }
 
+# Settings that only take effect when the session is created.
+LAUNCH_CONF = {"spark.ui.showConsoleProgress": "false"}
+
 
 def build_session(master: str | None = None, app_name: str = "supplymart", **conf: str) -> SparkSession:
     """Create or get a session with the recommended settings plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    for key, value in {**LAUNCH_CONF, **RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in RECOMMENDED_CONF.items():
