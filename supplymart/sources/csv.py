@@ -73,10 +73,15 @@ def write_csv_table(df: DataFrame, path: str, banner: str = BANNER) -> None:
     export is as parallel as the table; rows are sorted within each part.
     """
     columns = df.columns
+    options = {
+        "nullValue": "",
+        "dateFormat": "yyyy-MM-dd",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
     lines = df.sortWithinPartitions(*columns).select(
-        F.to_csv(F.struct(*[F.col(c) for c in columns]), {"nullValue": "", "dateFormat": "yyyy-MM-dd"}).alias(
-            "value"
-        )
+        F.to_csv(F.struct(*[F.col(c) for c in columns]), options).alias("value")
     )
     if lines.isEmpty():
         # An empty table is exported as the banner and header alone.
