@@ -1,9 +1,8 @@
 """Keyed current state: the latest delivery per key, and keyed upserts.
 
 A source table is a log of deliveries.  Its current state holds, per key, the
-delivery with the latest ``_landed_at``.  Both operators here are a single
-``groupBy(key)`` aggregation, so Spark combines repeated deliveries map-side
-before the one shuffle on the key.  The result does not depend on row order or
+delivery with the latest ``_landed_at``.  Both operators here move each row
+through one shuffle on the key.  The result does not depend on row order or
 on how deliveries were split into batches: among deliveries sharing the latest
 stamp the greatest row wins, which makes reruns byte-for-byte stable.
 """
@@ -12,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplymart.schemas import LANDED_AT, TableSpec
@@ -47,17 +46,22 @@ def latest_rows(
 ) -> DataFrame:
     """Per key, the whole delivery with the latest ``stamp``; exact repeats count once.
 
-    ``cluster_by`` (a subset of ``key``) pre-partitions on fewer columns so that a
+    Among deliveries sharing the latest stamp, the greatest row (column by
+    column, nulls lowest) wins, so the result is the same for any row order or
+    batching.  The plan is one shuffle on the key and a sort within each
+    partition; Spark's group-limit rewrite keeps only the first row per key.
+    ``cluster_by`` (a subset of ``key``) partitions on fewer columns so that a
     later join or window on those columns reuses this shuffle.
     """
     key = list(key)
     values = [c for c in deliveries.columns if c not in key and c != stamp]
     if cluster_by:
         deliveries = deliveries.repartition(*cluster_by)
-    newest = F.max(F.struct(F.col(stamp).alias(stamp), *[F.col(c) for c in values])).alias("_row")
-    return deliveries.groupBy(*key).agg(newest).select(
-        *key, *[F.col(f"_row.{c}").alias(c) for c in values], F.col(f"_row.{stamp}").alias(stamp)
-    ).select(*deliveries.columns)
+    newest_first = Window.partitionBy(*key).orderBy(
+        F.col(stamp).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in values]
+    )
+    ranked = deliveries.withColumn("_newest", F.row_number().over(newest_first))
+    return ranked.where(F.col("_newest") == 1).select(*deliveries.columns)
 
 
 def supplied_flag(column: str) -> str:

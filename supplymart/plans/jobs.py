@@ -163,9 +163,7 @@ def kpi_sku_inventory(spark: SparkSession, source_dir: str, warehouse: str | Non
 
 def land_table(spark: SparkSession, source_dir: str, table: str, warehouse: str | None = None) -> DataFrame:
     """Upsert all deliveries of ``table`` into its keyed raw table and return the stored table."""
-    wh = _warehouse(spark, warehouse)
-    wh.create_raw_tables()
-    return wh.land(table, read_deliveries(spark, source_dir, table))
+    return _warehouse(spark, warehouse).land(table, read_deliveries(spark, source_dir, table))
 
 
 def land_suppliers(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -213,9 +211,9 @@ def create_raw_tables(spark: SparkSession, source_dir: str | None = None, wareho
 def land_all_sources(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Land all nine tables; report delivered rows and resulting keyed rows per table."""
     wh = _warehouse(spark, warehouse)
-    wh.create_raw_tables()
     deliveries = read_all_deliveries(spark, source_dir)
     landed = {name: wh.land(name, df) for name, df in deliveries.items()}
+    wh.create_raw_tables()
     return _land_report(deliveries, landed)
 
 
@@ -256,10 +254,10 @@ def land_flow_event_stream(
     from supplymart.streaming.events import read_event_files, start_event_landing
 
     wh = _warehouse(spark, warehouse)
-    wh.create_raw_tables()
     stream = read_event_files(spark, source_dir, "material_flow_events*.parquet")
     query = start_event_landing(stream, wh, checkpoint or f"{wh.root}/_checkpoints/land_flow_event_stream")
     query.awaitTermination()
+    wh.create_raw_tables()
     return wh.read("raw", "material_flow_events")
 
 
@@ -270,7 +268,6 @@ def flow_throughput_stream(
     from supplymart.streaming.events import read_event_files, start_event_landing
 
     wh = _warehouse(spark, warehouse)
-    wh.create_raw_tables()
     stream = read_event_files(spark, source_dir, "material_flow_events*.parquet")
     query = start_event_landing(
         stream, wh, checkpoint or f"{wh.root}/_checkpoints/flow_throughput_stream", throughput=True

@@ -31,14 +31,22 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
     return Warehouse(spark, warehouse or new_run_folder(spark, "warehouse"))
 
 
-def run_data_tests(model: SupplyChainModel) -> list[tuple[str, int]]:
-    """Run the declared data tests; returns (test, offending rows) for each test that found rows."""
+def run_data_tests(model: SupplyChainModel, stored: dict[str, DataFrame]) -> list[tuple[str, int]]:
+    """Run the declared data tests over the stored marts and the staging views.
+
+    Returns (test, offending rows) for each test that found rows; the four
+    tests are one Spark job over the written marts, not a rebuild.
+    """
+
+    def lookup(name: str) -> DataFrame:
+        return stored[name] if name in stored else model.mart(name)
+
     reports = {
-        "check_not_null": Q.check_not_null(model.mart).select(F.sum("offending_rows").alias("n")),
-        "check_unique": Q.check_unique(model.mart).select(F.count("*").alias("n")),
-        "check_relationships": Q.check_relationships(model.mart).select(F.count("*").alias("n")),
+        "check_not_null": Q.check_not_null(lookup).select(F.sum("offending_rows").alias("n")),
+        "check_unique": Q.check_unique(lookup).select(F.count("*").alias("n")),
+        "check_relationships": Q.check_relationships(lookup).select(F.count("*").alias("n")),
         "check_kpi_ranges": Q.check_kpi_ranges(
-            model.kpi_supplier_scorecard, model.kpi_sku_inventory, model.fct_purchase_order_lines
+            lookup("kpi_supplier_scorecard"), lookup("kpi_sku_inventory"), lookup("fct_purchase_order_lines")
         ).select(F.count("*").alias("n")),
     }
     combined = reduce(
@@ -69,7 +77,7 @@ def build_marts(
     model = SupplyChainModel.from_source_dir(spark, source_dir)
     stored = write_marts(model, wh)
     if run_tests:
-        failures = run_data_tests(SupplyChainModel.from_source_dir(spark, source_dir))
+        failures = run_data_tests(model, stored)
         if failures:
             raise Q.DataQualityError("data tests found rows: " + ", ".join(f"{t} ({n})" for t, n in failures))
     return _mart_sizes(spark, stored)
@@ -151,15 +159,14 @@ def daily_refresh(
 
     failure: Exception | None = None
     try:
-        wh.create_raw_tables()
-        record("create_raw_tables", "passed", wh.path("raw", ""))
         deliveries = read_all_deliveries(spark, source_dir)
         landed = {name: wh.land(name, df) for name, df in deliveries.items()}
+        wh.create_raw_tables()
         record("land_sources", "passed", f"{len(landed)} tables")
         model = SupplyChainModel({name: df for name, df in landed.items()})
         candidate = write_marts(model, wh, layer="candidate")
         record("build_marts", "passed", f"{len(candidate)} marts")
-        failures = run_data_tests(model)
+        failures = run_data_tests(model, candidate)
         if failures:
             raise Q.DataQualityError("data tests found rows: " + ", ".join(f"{t} ({n})" for t, n in failures))
         record("data_tests", "passed", ", ".join(DATA_TESTS))
@@ -177,7 +184,7 @@ def daily_refresh(
         record("publish_marts", "passed", wh.path("marts", ""))
     except Q.DataQualityError as exc:
         failure = exc
-        next_step = ["create_raw_tables", "land_sources", "build_marts", "data_tests", "gate_freshness",
+        next_step = ["land_sources", "build_marts", "data_tests", "gate_freshness",
                      "gate_row_counts", "gate_null_rates", "gate_mart_quality", "publish_marts"][len(steps)]
         record(next_step, "failed", str(exc))
     result = report()

@@ -28,11 +28,18 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     def read(self, layer: str, name: str) -> DataFrame:
+        if layer == "raw" and name in SPECS:
+            # Raw tables have a declared schema: no footer scan to infer it.
+            return self.spark.read.schema(SPECS[name].landed_schema()).parquet(self.path(layer, name))
         return self.spark.read.parquet(self.path(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
+        """Whether the table's folder exists (a listing on the driver, no Spark job)."""
         try:
-            self.spark.read.parquet(self.path(layer, name)).schema
+            if layer == "raw" and name in SPECS:
+                self.read(layer, name)
+            else:
+                self.spark.read.parquet(self.path(layer, name))
             return True
         except AnalysisException:
             return False
@@ -62,12 +69,15 @@ class Warehouse:
         """Upsert a batch of deliveries into the raw table and return the stored table.
 
         Re-landing the same rows leaves the table unchanged; a null key or an
-        unknown column fails the batch before anything is written.
+        unknown column fails the batch before anything is written.  A missing
+        raw table is created by the first landing.
         """
         spec = SPECS[table]
         stored = self.read("raw", table) if self.exists("raw", table) else None
         merged = upsert(stored, deliveries, spec)
         if stored is not None:
+            # The merge reads the files it replaces: materialise it in the shared
+            # checkpoint folder first, which also cuts the lineage.
             checkpoint_root(self.spark)
             merged = merged.checkpoint(eager=True)
         return self.replace(merged, "raw", table)

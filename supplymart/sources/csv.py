@@ -83,11 +83,11 @@ def write_csv_table(df: DataFrame, path: str, banner: str = BANNER) -> None:
     lines = df.sortWithinPartitions(*columns).select(
         F.to_csv(F.struct(*[F.col(c) for c in columns]), options).alias("value")
     )
-    if lines.isEmpty():
+    framed = lines.mapInPandas(_with_header(columns, banner), "value string")
+    framed.write.mode("overwrite").text(path)
+    spark = df.sparkSession
+    if spark.read.text(path).isEmpty():
         # An empty table is exported as the banner and header alone.
-        lines.sparkSession.createDataFrame([(banner,), (",".join(columns),)], "value string").coalesce(1).write.mode(
+        spark.createDataFrame([(banner,), (",".join(columns),)], "value string").coalesce(1).write.mode(
             "overwrite"
         ).text(path)
-        return
-    framed = lines.mapInPandas(_with_header(columns, banner), "value string")
-    framed.write.mode("overwrite").text(path)
