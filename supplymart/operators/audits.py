@@ -20,16 +20,18 @@ def _union(frames) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def audit_source_integrity(current: dict[str, DataFrame], relationships=SOURCE_RELATIONSHIPS) -> DataFrame:
+def audit_source_integrity(column_values, parent_keys, relationships=SOURCE_RELATIONSHIPS) -> DataFrame:
     """Orphan counts per declared relationship; a null foreign key counts as an orphan.
 
-    Each count is an anti-join of the child column against the parent's keys,
-    then a global count; the twelve counts run as one job.
+    ``column_values(table, column)`` gives the column of a table's current rows
+    and ``parent_keys(table)`` the parent's distinct keys.  Each count is an
+    anti-join of the child column against the parent's keys, then a global
+    count; the twelve counts run as one job.
     """
     frames = []
     for child, column, parent, parent_key in relationships:
-        keys = current[parent].select(F.col(parent_key).alias(column)).distinct()
-        orphans = current[child].select(column).join(keys, column, "left_anti")
+        keys = parent_keys(parent).select(F.col(parent_key).alias(column)).distinct()
+        orphans = column_values(child, column).select(column).join(keys, column, "left_anti")
         frames.append(
             orphans.agg(F.count("*").alias("orphans")).select(
                 F.lit(f"{child}.{column}").alias("relationship"),

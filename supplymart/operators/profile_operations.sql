@@ -1,13 +1,13 @@
 -- Operational profile metrics.
 -- Independent DuckDB statement of the query over the delivered tables. Current rows are the
--- latest _landed_at per key (ties: the greatest row); ratios round half away from zero on exact integers.
+-- latest _landed_at per key (ties: the greatest row of the columns used); ratios round half away from zero on exact integers.
 with
 orders_c as (select * from purchase_orders qualify row_number() over (partition by po_id order by _landed_at desc, supplier_id desc nulls last, order_date desc nulls last, promised_date desc nulls last, status desc nulls last) = 1),
 shipments_c as (select * from shipments qualify row_number() over (partition by shipment_id order by _landed_at desc, po_id desc nulls last, carrier desc nulls last, ship_date desc nulls last, received_date desc nulls last) = 1),
-shipment_lines_c as (select * from shipment_lines qualify row_number() over (partition by shipment_line_id order by _landed_at desc, shipment_id desc nulls last, po_line_id desc nulls last, sku_id desc nulls last, shipped_qty desc nulls last, received_qty desc nulls last, received_date desc nulls last) = 1),
-inspections_c as (select * from quality_inspections qualify row_number() over (partition by inspection_id order by _landed_at desc, shipment_line_id desc nulls last, sku_id desc nulls last, inspection_date desc nulls last, inspected_qty desc nulls last, defect_qty desc nulls last, disposition desc nulls last) = 1),
-snapshots_c as (select * from inventory_snapshots qualify row_number() over (partition by snapshot_date, sku_id order by _landed_at desc, on_hand_qty desc nulls last, daily_demand_qty desc nulls last, in_stockout desc nulls last) = 1),
-events_c as (select * from material_flow_events qualify row_number() over (partition by event_id order by _landed_at desc, event_type desc nulls last, sku_id desc nulls last, qty desc nulls last, event_ts desc nulls last, reference_type desc nulls last, reference_id desc nulls last) = 1),
+shipment_lines_c as (select shipment_line_id, shipped_qty, received_qty, _landed_at from shipment_lines qualify row_number() over (partition by shipment_line_id order by _landed_at desc, shipped_qty desc nulls last, received_qty desc nulls last) = 1),
+inspections_c as (select inspection_id, defect_qty, _landed_at from quality_inspections qualify row_number() over (partition by inspection_id order by _landed_at desc, defect_qty desc nulls last) = 1),
+snapshots_c as (select snapshot_date, sku_id, daily_demand_qty, in_stockout, _landed_at from inventory_snapshots qualify row_number() over (partition by snapshot_date, sku_id order by _landed_at desc, daily_demand_qty desc nulls last, in_stockout desc nulls last) = 1),
+events_c as (select event_id, event_type, _landed_at from material_flow_events qualify row_number() over (partition by event_id order by _landed_at desc, event_type desc nulls last) = 1),
 fs as (select (s.received_date <= o.promised_date) as is_on_time from shipments_c s join orders_c o on o.po_id = s.po_id)
 select 'on_time_rate' as metric, 'all' as key, (count(*) filter (where is_on_time))::double / nullif(count(is_on_time), 0) as value from fs
 union all

@@ -15,10 +15,13 @@ from supplymart.schemas import SPECS, TableSpec
 
 
 def stage(current: DataFrame, table: TableSpec) -> DataFrame:
-    """The staging projection of a table's current rows."""
+    """The staging projection of a table's current rows (of the declared columns it carries)."""
+    types = {f.name: f.dataType.simpleString() for f in current.schema.fields}
     cols = []
     for c, t in table.columns:
-        if c in current.columns and current.schema[c].dataType.simpleString() == t:
+        if c not in types:
+            continue
+        if types[c] == t:
             cols.append(F.col(c))
         else:
             cols.append(F.col(c).cast(t).alias(c))

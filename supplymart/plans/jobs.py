@@ -281,50 +281,63 @@ def flow_throughput_stream(
 
 def po_status(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _model(spark, source_dir)
-    return O.po_status(m.stg("purchase_orders"), m.stg("purchase_order_lines"), m.stg("shipment_lines"))
+    return O.po_status(
+        m.stg("purchase_orders", ["status"]),
+        m.stg("purchase_order_lines", ["po_id", "ordered_qty"]),
+        m.stg("shipment_lines", ["po_line_id", "received_qty"]),
+    )
 
 
 def inspection_disposition(spark: SparkSession, source_dir: str) -> DataFrame:
-    return O.inspection_disposition(_model(spark, source_dir).stg("quality_inspections"))
+    inspections = _model(spark, source_dir).stg("quality_inspections", ["inspected_qty", "defect_qty", "disposition"])
+    return O.inspection_disposition(inspections)
 
 
 def inventory_ledger(
     spark: SparkSession, source_dir: str, start: date = settings.PERIOD_START, end: date = settings.PERIOD_END
 ) -> DataFrame:
     m = _model(spark, source_dir)
-    return O.inventory_ledger(m.stg("inventory_snapshots"), m.stg("material_flow_events"), start, end)
+    snapshots = m.stg("inventory_snapshots", ["on_hand_qty"])
+    events = m.stg("material_flow_events", ["event_type", "sku_id", "qty", "event_ts"])
+    return O.inventory_ledger(snapshots, events, start, end)
 
 
 def inbound_flow_events(
     spark: SparkSession, source_dir: str, start: date = settings.PERIOD_START, end: date = settings.PERIOD_END
 ) -> DataFrame:
-    return O.inbound_flow_events(_model(spark, source_dir).stg("shipment_lines"), start, end)
+    lines = _model(spark, source_dir).stg("shipment_lines", ["shipment_id", "sku_id", "received_qty", "received_date"])
+    return O.inbound_flow_events(lines, start, end)
 
 
 def outbound_flow_events(spark: SparkSession, source_dir: str, end: date = settings.PERIOD_END) -> DataFrame:
-    return O.outbound_flow_events(_model(spark, source_dir).stg("inventory_snapshots"), end)
+    return O.outbound_flow_events(_model(spark, source_dir).stg("inventory_snapshots", ["daily_demand_qty"]), end)
 
 
 # --- audits and profiles --------------------------------------------------------------
 
 
 def audit_source_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return U.audit_source_integrity(_current_tables(spark, source_dir))
+    m = _model(spark, source_dir)
+    return U.audit_source_integrity(lambda table, column: m.current(table, [column]), m.keys)
 
 
 def audit_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _model(spark, source_dir)
-    return U.audit_quantities(m.stg("shipment_lines"), m.stg("purchase_order_lines"), m.stg("quality_inspections"))
+    return U.audit_quantities(
+        m.stg("shipment_lines", ["po_line_id", "shipped_qty", "received_qty"]),
+        m.stg("purchase_order_lines", ["ordered_qty"]),
+        m.stg("quality_inspections", ["inspected_qty", "defect_qty"]),
+    )
 
 
 def profile_operations(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _model(spark, source_dir)
     return U.profile_operations(
         m.fct_shipments,
-        m.stg("shipment_lines"),
-        m.stg("quality_inspections"),
-        m.stg("inventory_snapshots"),
-        m.stg("material_flow_events"),
+        m.stg("shipment_lines", ["shipped_qty", "received_qty"]),
+        m.stg("quality_inspections", ["defect_qty"]),
+        m.stg("inventory_snapshots", ["daily_demand_qty", "in_stockout"]),
+        m.stg("material_flow_events", ["event_type"]),
         m.stg("purchase_orders"),
     )
 
@@ -340,7 +353,7 @@ def check_row_count(
     spark: SparkSession, source_dir: str, table: str = "suppliers", min_rows: int | None = None
 ) -> DataFrame:
     minimum = settings.ROW_COUNT_MINIMUMS[table] if min_rows is None else min_rows
-    return Q.check_row_count(_model(spark, source_dir).current(table), table, minimum)
+    return Q.check_row_count(_model(spark, source_dir).keys(table), table, minimum)
 
 
 def check_freshness(
@@ -350,7 +363,7 @@ def check_freshness(
     max_age_hours: float = settings.FRESHNESS_MAX_AGE_HOURS,
     now: datetime = settings.AS_OF,
 ) -> DataFrame:
-    return Q.check_freshness(_model(spark, source_dir).current(table), table, max_age_hours, now)
+    return Q.check_freshness(_model(spark, source_dir).newest_stamps(table), table, max_age_hours, now)
 
 
 def check_null_rate(
@@ -360,19 +373,25 @@ def check_null_rate(
     column: str = "received_date",
     max_null_rate: float = 0.0,
 ) -> DataFrame:
-    return Q.check_null_rate(_model(spark, source_dir).current(table), table, column, max_null_rate)
+    return Q.check_null_rate(_model(spark, source_dir).current(table, [column]), table, column, max_null_rate)
 
 
 def gate_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.gate_row_counts(_current_tables(spark, source_dir))
+    m = _model(spark, source_dir)
+    return Q.gate_row_counts({t.name: m.keys(t.name) for t in TABLES})
 
 
 def gate_freshness(spark: SparkSession, source_dir: str, now: datetime = settings.AS_OF) -> DataFrame:
-    return Q.gate_freshness(_current_tables(spark, source_dir), now)
+    m = _model(spark, source_dir)
+    return Q.gate_freshness({t.name: m.newest_stamps(t.name) for t in TABLES}, now)
 
 
 def gate_null_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.gate_null_rates(_current_tables(spark, source_dir))
+    m = _model(spark, source_dir)
+    columns: dict[str, list[str]] = {}
+    for table, column in settings.CRITICAL_COLUMNS:
+        columns.setdefault(table, []).append(column)
+    return Q.gate_null_rates({t: m.current(t, cols) for t, cols in columns.items()})
 
 
 def gate_mart_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -381,7 +400,7 @@ def gate_mart_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, source_dir: str, now: datetime = settings.AS_OF) -> DataFrame:
-    return Q.source_freshness(_model(spark, source_dir).current("suppliers"), "suppliers", now)
+    return Q.source_freshness(_model(spark, source_dir).newest_stamps("suppliers"), "suppliers", now)
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -405,7 +424,8 @@ def check_kpi_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flow_throughput_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.flow_throughput_daily(_model(spark, source_dir).stg("material_flow_events"))
+    events = _model(spark, source_dir).stg("material_flow_events", ["sku_id", "event_ts", "event_type", "qty"])
+    return A.flow_throughput_daily(events)
 
 
 def supplier_ranking(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
@@ -417,11 +437,13 @@ def lead_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_skus_moved(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.distinct_skus_moved(_model(spark, source_dir).stg("material_flow_events"))
+    events = _model(spark, source_dir).stg("material_flow_events", ["event_ts", "event_type", "sku_id"])
+    return A.distinct_skus_moved(events)
 
 
 def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.late_event_report(_model(spark, source_dir).current("material_flow_events"))
+    events = _model(spark, source_dir).current("material_flow_events", ["event_type", "sku_id", "event_ts"])
+    return A.late_event_report(events)
 
 
 def supplier_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -433,7 +455,7 @@ def carrier_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stockout_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.stockout_episodes(_model(spark, source_dir).stg("inventory_snapshots"))
+    return A.stockout_episodes(_model(spark, source_dir).stg("inventory_snapshots", ["daily_demand_qty", "in_stockout"]))
 
 
 def supplier_spend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ marts is one plan node, so Spark reuses its exchanges within one query.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from supplymart.operators import intermediate as I
 from supplymart.operators import marts as M
 from supplymart.operators import staging as S
 from supplymart.operators.current import latest_rows
-from supplymart.schemas import SPECS
+from supplymart.schemas import LANDED_AT, SPECS
 from supplymart.sources.tables import read_deliveries
 
 # Per table, the key columns to partition the current rows by, when a later
@@ -25,20 +26,21 @@ CLUSTER_BY = {"inventory_snapshots": ["sku_id"]}
 
 
 class SupplyChainModel:
-    """Lazily built layers over the current rows of the nine source tables."""
+    """Lazily built layers over the current rows of the nine source tables.
 
-    def __init__(self, current: dict[str, DataFrame]):
-        self._current = dict(current)
+    Built either from delivery logs (reduced to current rows on first use) or
+    from tables that already hold current rows, such as landed raw tables.
+    """
+
+    def __init__(self, current: dict[str, DataFrame] | None = None, deliveries: dict[str, DataFrame] | None = None):
+        self._given = dict(current or {})
+        self._deliveries = dict(deliveries or {})
+        self._cache: dict[tuple, DataFrame] = {}
 
     @classmethod
     def from_deliveries(cls, deliveries: dict[str, DataFrame]) -> SupplyChainModel:
-        """Reduce delivery logs to current rows (latest ``_landed_at`` per key)."""
-        return cls(
-            {
-                name: latest_rows(df, SPECS[name].key, cluster_by=CLUSTER_BY.get(name))
-                for name, df in deliveries.items()
-            }
-        )
+        """A model over delivery logs; current rows are the latest ``_landed_at`` per key."""
+        return cls(deliveries=deliveries)
 
     @classmethod
     def from_source_dir(cls, spark: SparkSession, source_dir: str, tables=None) -> SupplyChainModel:
@@ -46,12 +48,46 @@ class SupplyChainModel:
         names = list(tables or SPECS)
         return _LazySourceModel(spark, source_dir, names)
 
-    def current(self, table: str) -> DataFrame:
-        return self._current[table]
+    def deliveries(self, table: str) -> DataFrame:
+        """All delivered rows of a table (for a model over current rows: those rows)."""
+        if table in self._given:
+            return self._given[table]
+        return self._deliveries[table]
+
+    def current(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """Current rows of a table, optionally only the key, ``columns`` and the landing stamp.
+
+        A projection is deduplicated on its own columns, so the scan reads only
+        those (ties at the latest stamp then keep the greatest projected row).
+        """
+        spec = SPECS[table]
+        wanted = None if columns is None else tuple(c for c in spec.value_columns if c in set(columns))
+        cache_key = (table, wanted)
+        if cache_key not in self._cache:
+            if table in self._given:
+                df = self._given[table]
+                if wanted is not None:
+                    stamp = [LANDED_AT] if LANDED_AT in df.columns else []
+                    df = df.select(*spec.key, *wanted, *stamp)
+            else:
+                df = self.deliveries(table)
+                if wanted is not None:
+                    df = df.select(*spec.key, *wanted, LANDED_AT)
+                df = latest_rows(df, spec.key, cluster_by=CLUSTER_BY.get(table))
+            self._cache[cache_key] = df
+        return self._cache[cache_key]
+
+    def keys(self, table: str) -> DataFrame:
+        """The distinct keys of a table: the keys of its current rows, without choosing rows."""
+        return self.deliveries(table).select(*SPECS[table].key).distinct()
+
+    def newest_stamps(self, table: str) -> DataFrame:
+        """The landing stamps of a table; their maximum equals that of its current rows."""
+        return self.deliveries(table).select(LANDED_AT)
 
     # staging
-    def stg(self, table: str) -> DataFrame:
-        return S.stage(self.current(table), SPECS[table])
+    def stg(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+        return S.stage(self.current(table, columns), SPECS[table])
 
     # intermediate
     @cached_property
@@ -142,18 +178,17 @@ MART_NAMES = (
 
 
 class _LazySourceModel(SupplyChainModel):
-    """A model whose current rows are read from a source folder on first use."""
+    """A model whose delivery logs are read from a source folder on first use."""
 
     def __init__(self, spark: SparkSession, source_dir: str, names: list[str]):
-        super().__init__({})
+        super().__init__()
         self._spark = spark
         self._source_dir = source_dir
         self._names = names
 
-    def current(self, table: str) -> DataFrame:
-        if table not in self._current:
+    def deliveries(self, table: str) -> DataFrame:
+        if table not in self._deliveries:
             if table not in self._names:
                 raise ValueError(f"table {table} is not part of this model")
-            deliveries = read_deliveries(self._spark, self._source_dir, table)
-            self._current[table] = latest_rows(deliveries, SPECS[table].key, cluster_by=CLUSTER_BY.get(table))
-        return self._current[table]
+            self._deliveries[table] = read_deliveries(self._spark, self._source_dir, table)
+        return self._deliveries[table]

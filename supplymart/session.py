@@ -18,8 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Settings that only take effect when the session is created.
-LAUNCH_CONF = {"spark.ui.showConsoleProgress": "false"}
+# Settings that only take effect when the session is created.  Call-site capture
+# for DataFrame error messages costs a JVM round trip per column function, which
+# dominates the planning of wide plans; it is switched off.
+LAUNCH_CONF = {"spark.ui.showConsoleProgress": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def build_session(master: str | None = None, app_name: str = "supplymart", **conf: str) -> SparkSession:

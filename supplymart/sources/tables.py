@@ -25,20 +25,22 @@ def read_deliveries(spark: SparkSession, source_dir: str, table: str) -> DataFra
     """
     s = spec(table)
     raw = spark.read.parquet(table_path(source_dir, table))
-    unknown = [c for c in raw.columns if c not in s.column_names and c != LANDED_AT]
+    schema = raw.schema
+    types = {f.name: f.dataType for f in schema.fields}
+    unknown = [c for c in types if c not in s.column_names and c != LANDED_AT]
     if unknown:
         raise ValueError(f"unknown column(s) {unknown} in deliveries of {table}")
-    missing = [c for c in (*s.key, LANDED_AT) if c not in raw.columns]
+    missing = [c for c in (*s.key, LANDED_AT) if c not in types]
     if missing:
         raise ValueError(f"deliveries of {table} lack column(s) {missing}")
     cols = []
     for c, t in s.columns:
-        if c in raw.columns:
-            cols.append(F.col(c) if raw.schema[c].simpleString() == t else F.col(c).cast(t).alias(c))
+        if c in types:
+            cols.append(F.col(c) if types[c].simpleString() == t else F.col(c).cast(t).alias(c))
         else:
             cols.append(F.lit(None).cast(t).alias(c))
     stamp = F.col(LANDED_AT)
-    if raw.schema[LANDED_AT].dataType.typeName() != "timestamp":
+    if types[LANDED_AT].typeName() != "timestamp":
         stamp = stamp.cast("timestamp").alias(LANDED_AT)
     return raw.select(*cols, stamp)
 

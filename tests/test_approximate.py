@@ -7,13 +7,15 @@ from conftest import scale_dir
 from pyspark.sql import functions as F
 
 from supplymart.plans import jobs
+from supplymart.plans.model import SupplyChainModel
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_distinct_skus_within_three_percent(spark, scale):
     source = scale_dir(scale)
     got = {(r["event_ts"], r["event_type"]): r for r in jobs.distinct_skus_moved(spark, source).collect()}
-    events = jobs.stg_material_flow_events(spark, source)
+    # The same current rows the query counts (ties at the latest stamp keep the greatest of these columns).
+    events = SupplyChainModel.from_source_dir(spark, source).stg("material_flow_events", ["event_ts", "event_type", "sku_id"])
     exact = events.groupBy("event_ts", "event_type").agg(F.count("*").alias("n"), F.countDistinct("sku_id").alias("d"))
     for r in exact.collect():
         g = got[(r["event_ts"], r["event_type"])]
