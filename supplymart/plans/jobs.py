@@ -166,6 +166,20 @@ def land_table(spark: SparkSession, source_dir: str, table: str, warehouse: str
     return _warehouse(spark, warehouse).land(table, read_deliveries(spark, source_dir, table))
 
 
+def land_csv(spark: SparkSession, csv_path: str, table: str, warehouse: str, landed_at=None) -> DataFrame:
+    """Upsert a CSV drop (banner line, header, rows) into the raw table; columns bind by header."""
+    from supplymart.sources.csv import csv_deliveries
+
+    return Warehouse(spark, warehouse).land(table, csv_deliveries(spark, csv_path, table, landed_at))
+
+
+def land_records(spark: SparkSession, records_path: str, table: str, warehouse: str, landed_at=None) -> DataFrame:
+    """Upsert JSON-lines API records into the raw table; each record changes only the fields it carries."""
+    from supplymart.sources.records import read_record_payloads
+
+    return Warehouse(spark, warehouse).land(table, read_record_payloads(spark, records_path, table, landed_at))
+
+
 def land_suppliers(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     return land_table(spark, source_dir, "suppliers", warehouse)
 
