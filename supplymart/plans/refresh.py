@@ -87,29 +87,39 @@ def publish_marts(
     spark: SparkSession,
     source_dir: str,
     warehouse: str | None = None,
+    raw_schema: str = "raw",
     staging_schema: str = "staging",
     marts_schema: str = "marts",
 ) -> DataFrame:
     """Expose staging as views and the marts as replaced tables in two schemas for ad-hoc SQL.
 
-    Staging views read the current source rows lazily; mart tables are written
-    to the warehouse and registered over their files.  Returns the catalog
-    entries created.
+    The sources are landed into the warehouse's raw tables, which are
+    registered in ``raw_schema``; each staging view in ``staging_schema`` is a
+    SQL view casting a raw table's columns; the marts are built from the raw
+    tables, written in full and registered in ``marts_schema``.  Returns the
+    catalog entries, which ``spark.sql`` can query by name.
     """
     wh = _warehouse(spark, warehouse)
-    model = SupplyChainModel.from_source_dir(spark, source_dir)
+    deliveries = read_all_deliveries(spark, source_dir)
+    landed = {name: wh.land(name, df) for name, df in deliveries.items()}
+    model = SupplyChainModel(landed)
     stored = write_marts(model, wh)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {staging_schema}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {marts_schema}")
+    for schema in (raw_schema, staging_schema, marts_schema):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{wh.root}/{schema}.db'")
+
+    def register(schema: str, name: str, location: str) -> None:
+        spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
+        spark.sql(f"CREATE TABLE {schema}.{name} USING parquet LOCATION '{location}'")
+
     entries = []
     for t in TABLES:
-        name = f"stg_{t.name}"
-        model.stg(t.name).createOrReplaceTempView(f"_{name}")
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM _{name}")
-        entries.append((staging_schema, name, "view", None))
-    for name in MART_NAMES:
-        spark.sql(f"DROP TABLE IF EXISTS {marts_schema}.{name}")
-        spark.sql(f"CREATE TABLE {marts_schema}.{name} USING parquet LOCATION '{wh.path('marts', name)}'")
+        register(raw_schema, t.name, wh.path("raw", t.name))
+        casts = ", ".join(f"CAST({c} AS {typ}) AS {c}" for c, typ in t.columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {staging_schema}.stg_{t.name} AS SELECT {casts} FROM {raw_schema}.{t.name}")
+        entries.append((raw_schema, t.name, "table", wh.path("raw", t.name)))
+        entries.append((staging_schema, f"stg_{t.name}", "view", None))
+    for name in stored:
+        register(marts_schema, name, wh.path("marts", name))
         entries.append((marts_schema, name, "table", wh.path("marts", name)))
     return spark.createDataFrame(entries, "schema string, name string, kind string, location string")
 
