@@ -42,21 +42,18 @@ def latest_rows(
     deliveries: DataFrame,
     key: Sequence[str],
     stamp: str = LANDED_AT,
-    cluster_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Per key, the whole delivery with the latest ``stamp``; exact repeats count once.
 
     Among deliveries sharing the latest stamp, the greatest row (column by
     column, nulls lowest) wins, so the result is the same for any row order or
     batching.  The plan is one shuffle on the key and a sort within each
-    partition; Spark's group-limit rewrite keeps only the first row per key.
-    ``cluster_by`` (a subset of ``key``) partitions on fewer columns so that a
-    later join or window on those columns reuses this shuffle.
+    partition.  Spark's group-limit rewrite also keeps only the first row per
+    key within each map task before the shuffle, so a key (or a group of exact
+    copies) holding a large share of all rows never reaches one task whole.
     """
     key = list(key)
     values = [c for c in deliveries.columns if c not in key and c != stamp]
-    if cluster_by:
-        deliveries = deliveries.repartition(*cluster_by)
     newest_first = Window.partitionBy(*key).orderBy(
         F.col(stamp).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in values]
     )

@@ -109,9 +109,9 @@ def inventory_with_demand(snapshots: DataFrame) -> DataFrame:
     """Snapshots with the SKU's all-history demand sum and count (for exact means).
 
     The per-SKU aggregate is a window over ``sku_id`` rather than a self-join:
-    one shuffle on the SKU, and the partitioning is reused by later per-SKU
-    aggregates.  A SKU holds at most one row per day, so no window partition
-    grows with the data.
+    one shuffle on the SKU, whose partitioning later per-SKU aggregates reuse.
+    A SKU holds at most one current row per day, so no window partition grows
+    with the data.
     """
     from pyspark.sql import Window
 

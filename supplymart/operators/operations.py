@@ -58,18 +58,23 @@ def inspection_disposition(inspections: DataFrame) -> DataFrame:
     )
 
 
-def daily_movements(events: DataFrame, event_type: str, start: date, end: date) -> DataFrame:
-    """Per SKU and day in [start, end), the summed positive quantity of one movement type."""
-    return (
-        events.where(
-            (F.col("event_type") == event_type)
-            & (F.col("qty") > 0)
-            & (F.col("event_ts") >= F.lit(start))
-            & (F.col("event_ts") < F.lit(end))
-            & F.col("sku_id").isNotNull()
-        )
-        .groupBy("sku_id", F.col("event_ts").alias("day"))
-        .agg(F.sum("qty").alias("qty"))
+def daily_movements(events: DataFrame, start: date, end: date) -> DataFrame:
+    """Per SKU and day in [start, end): summed positive quantities received and shipped.
+
+    One partial aggregate over the event log; the hot SKU is combined map-side
+    per day before the shuffle.
+    """
+    qty = F.col("qty")
+    moving = events.where(
+        F.col("event_type").isin("received", "shipped")
+        & (qty > 0)
+        & (F.col("event_ts") >= F.lit(start))
+        & (F.col("event_ts") < F.lit(end))
+        & F.col("sku_id").isNotNull()
+    )
+    return moving.groupBy("sku_id", F.col("event_ts").alias("day")).agg(
+        F.sum(F.when(F.col("event_type") == "received", qty)).alias("receipts"),
+        F.sum(F.when(F.col("event_type") == "shipped", qty)).alias("demand"),
     )
 
 
@@ -95,11 +100,8 @@ def inventory_ledger(
         F.coalesce(F.col("_opening"), F.lit(0)).cast("bigint").alias("_opening"),
         F.explode(F.sequence(F.lit(start), F.lit(last_day), F.expr("interval 1 day"))).alias("day"),
     )
-    receipts = daily_movements(events, "received", start, end).withColumnRenamed("qty", "receipts")
-    demand = daily_movements(events, "shipped", start, end).withColumnRenamed("qty", "demand")
     dense = (
-        days.join(receipts, ["sku_id", "day"], "left")
-        .join(demand, ["sku_id", "day"], "left")
+        days.join(daily_movements(events, start, end), ["sku_id", "day"], "left")
         .select(
             "sku_id",
             "day",

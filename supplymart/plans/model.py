@@ -20,11 +20,6 @@ from supplymart.operators.current import latest_rows
 from supplymart.schemas import LANDED_AT, SPECS
 from supplymart.sources.tables import read_deliveries
 
-# Per table, the key columns to partition the current rows by, when a later
-# join or window on fewer columns can reuse that shuffle.
-CLUSTER_BY = {"inventory_snapshots": ["sku_id"]}
-
-
 class SupplyChainModel:
     """Lazily built layers over the current rows of the nine source tables.
 
@@ -73,7 +68,7 @@ class SupplyChainModel:
                 df = self.deliveries(table)
                 if wanted is not None:
                     df = df.select(*spec.key, *wanted, LANDED_AT)
-                df = latest_rows(df, spec.key, cluster_by=CLUSTER_BY.get(table))
+                df = latest_rows(df, spec.key)
             self._cache[cache_key] = df
         return self._cache[cache_key]
 
