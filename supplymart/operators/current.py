@@ -106,7 +106,9 @@ def upsert(current: DataFrame | None, batch: DataFrame, spec: TableSpec, stamp:
     if whole_rows:
         # Every delivery supplies every column: the latest whole row wins.
         typed = reject_null_keys(
-            batch.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns], F.col(stamp).cast("timestamp").alias(stamp)),
+            batch.select(
+                *[F.col(c).cast(t).alias(c) for c, t in spec.columns], F.col(stamp).cast("timestamp").alias(stamp)
+            ),
             spec.key,
             spec.name,
         )

@@ -121,7 +121,11 @@ def inventory_ledger(
 def inbound_flow_events(
     shipment_lines: DataFrame, start: date = settings.PERIOD_START, end: date = settings.PERIOD_END
 ) -> DataFrame:
-    """A ``received`` and a ``putaway`` event per receipt in [start, end); putaway the next day unless that reaches ``end``."""
+    """A ``received`` and a ``putaway`` event per receipt in [start, end).
+
+    Putaway is dated the day after the receipt, or the receipt day when the next
+    day would reach ``end``.
+    """
     received = F.col("received_date")
     putaway_day = F.when(F.date_add(received, 1) >= F.lit(end), received).otherwise(F.date_add(received, 1))
 

@@ -30,8 +30,9 @@ class DataQualityError(Exception):
     """A data-quality check failed; the run stops here."""
 
 
-def _report(agg: DataFrame, check: str, table: str, column: str | None, observed: Column, threshold: float,
-            passed: Column) -> DataFrame:
+def _report(
+    agg: DataFrame, check: str, table: str, column: str | None, observed: Column, threshold: float, passed: Column
+) -> DataFrame:
     return agg.select(
         F.lit(check).alias("check_name"),
         F.lit(table).alias("table_name"),
@@ -164,7 +165,10 @@ def source_freshness(
     warn_after_hours: float = settings.SOURCE_FRESHNESS_WARN_HOURS,
     error_after_hours: float = settings.SOURCE_FRESHNESS_ERROR_HOURS,
 ) -> DataFrame:
-    """Declared source freshness: ``pass``, ``warn`` after ``warn_after_hours``, ``error`` after ``error_after_hours``."""
+    """Declared source freshness: ``pass``, ``warn`` after ``warn_after_hours``, else ``error``.
+
+    ``error`` starts after ``error_after_hours``; an empty table is ``error`` with a null age.
+    """
     agg = table_df.agg(F.max(LANDED_AT).alias("newest"))
     age = (F.unix_micros(_now_literal(now)) - F.unix_micros(F.col("newest"))).cast("double") / F.lit(3.6e9)
     status = (

@@ -36,11 +36,6 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
     return Warehouse(spark, warehouse or new_run_folder(spark, "warehouse"))
 
 
-def _current_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    model = _model(spark, source_dir)
-    return {t.name: model.current(t.name) for t in TABLES}
-
-
 # --- staging views -------------------------------------------------------------
 
 
@@ -469,7 +464,8 @@ def carrier_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stockout_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.stockout_episodes(_model(spark, source_dir).stg("inventory_snapshots", ["daily_demand_qty", "in_stockout"]))
+    snapshots = _model(spark, source_dir).stg("inventory_snapshots", ["daily_demand_qty", "in_stockout"])
+    return A.stockout_episodes(snapshots)
 
 
 def supplier_spend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -49,9 +49,11 @@ def run_data_tests(model: SupplyChainModel, stored: dict[str, DataFrame]) -> lis
             lookup("kpi_supplier_scorecard"), lookup("kpi_sku_inventory"), lookup("fct_purchase_order_lines")
         ).select(F.count("*").alias("n")),
     }
-    combined = reduce(
-        DataFrame.unionByName, [df.select(F.lit(name).alias("test"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n")) for name, df in reports.items()]
-    )
+    counted = [
+        df.select(F.lit(name).alias("test"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+        for name, df in reports.items()
+    ]
+    combined = reduce(DataFrame.unionByName, counted)
     return [(r["test"], r["n"]) for r in combined.collect() if r["n"]]
 
 
@@ -61,7 +63,10 @@ def write_marts(model: SupplyChainModel, warehouse: Warehouse, layer: str = "mar
 
 
 def _mart_sizes(spark: SparkSession, stored: dict[str, DataFrame]) -> DataFrame:
-    frames = [df.agg(F.count("*").alias("row_count")).select(F.lit(n).alias("mart_name"), "row_count") for n, df in stored.items()]
+    frames = [
+        df.agg(F.count("*").alias("row_count")).select(F.lit(n).alias("mart_name"), "row_count")
+        for n, df in stored.items()
+    ]
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -140,7 +145,10 @@ def export_csv_tables(
     listing = spark.createDataFrame(entries, "table_name string, path string")
     counts = reduce(
         DataFrame.unionByName,
-        [spark.read.text(p).agg(F.count("*").alias("lines")).select(F.lit(n).alias("table_name"), "lines") for n, p in entries],
+        [
+            spark.read.text(p).agg(F.count("*").alias("lines")).select(F.lit(n).alias("table_name"), "lines")
+            for n, p in entries
+        ],
     )
     return listing.join(counts, "table_name")
 
@@ -184,7 +192,10 @@ def daily_refresh(
             ("gate_freshness", lambda: Q.gate_freshness(landed, now)),
             ("gate_row_counts", lambda: Q.gate_row_counts(landed)),
             ("gate_null_rates", lambda: Q.gate_null_rates(landed)),
-            ("gate_mart_quality", lambda: Q.gate_mart_quality(candidate["kpi_supplier_scorecard"], candidate["dim_supplier"])),
+            (
+                "gate_mart_quality",
+                lambda: Q.gate_mart_quality(candidate["kpi_supplier_scorecard"], candidate["dim_supplier"]),
+            ),
         ]
         for name, gate in gates:
             Q.enforce(gate())
