@@ -1,43 +1,63 @@
 """A folder of Parquet tables in three layers: raw (landed), marts and candidates.
 
-Raw tables hold the current rows of each source table, keyed and deduplicated.
-Landing a batch merges it into the stored rows (``upsert``); the merged rows
-are checkpointed to the cluster's shared checkpoint folder first, which cuts
-the lineage to the files about to be replaced, then written over the table.
+Raw tables hold the current rows of each source table, keyed and deduplicated,
+in key-hash buckets (``_bucket = pmod(xxhash64(key), buckets)``, one Parquet
+partition per bucket).  Landing a batch reads only the buckets its keys fall
+in, merges the batch into those rows (``upsert``), checkpoints the merge into
+the cluster's shared checkpoint folder (which cuts the lineage to the files
+about to be replaced) and overwrites just those buckets with dynamic partition
+overwrite.  A small batch therefore rewrites a small part of a large table.
 Marts are replaced in full on every build.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from supplymart.operators.current import upsert
-from supplymart.schemas import SPECS, TABLES
+from supplymart.schemas import SPECS, TABLES, TableSpec
 from supplymart.session import checkpoint_root
 
+BUCKET = "_bucket"
+
+# Buckets per raw table.  Size it so that a bucket holds roughly 0.5-1 GB of a
+# table at full scale; the bucket count of an existing table must not change.
+DEFAULT_BUCKETS = 64
+
 
 class Warehouse:
     """Parquet tables under ``root``: ``root/raw/<table>`` and ``root/marts/<name>``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def bucket_of(self, spec: TableSpec) -> Column:
+        """The bucket of a row of ``spec``'s table, from its key alone."""
+        return F.pmod(F.xxhash64(*[F.col(k) for k in spec.key]), F.lit(self.buckets)).cast("int")
+
+    def _raw_buckets(self, table: str) -> DataFrame:
+        schema = SPECS[table].landed_schema().add(BUCKET, T.IntegerType())
+        return self.spark.read.schema(schema).parquet(self.path("raw", table))
+
     def read(self, layer: str, name: str) -> DataFrame:
         if layer == "raw" and name in SPECS:
             # Raw tables have a declared schema: no footer scan to infer it.
-            return self.spark.read.schema(SPECS[name].landed_schema()).parquet(self.path(layer, name))
+            return self._raw_buckets(name).drop(BUCKET)
         return self.spark.read.parquet(self.path(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
         """Whether the table's folder exists (a listing on the driver, no Spark job)."""
         try:
             if layer == "raw" and name in SPECS:
-                self.read(layer, name)
+                self._raw_buckets(name)
             else:
                 self.spark.read.parquet(self.path(layer, name))
             return True
@@ -49,6 +69,14 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name)
 
+    def _write_buckets(self, rows: DataFrame, table: str, only_present: bool) -> None:
+        spec = SPECS[table]
+        bucketed = rows.withColumn(BUCKET, self.bucket_of(spec)).repartition(BUCKET)
+        writer = bucketed.write.mode("overwrite").partitionBy(BUCKET)
+        if only_present:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path("raw", table))
+
     def create_raw_tables(self) -> DataFrame:
         """Create the nine keyed raw tables (business columns plus ``_landed_at``) where missing.
 
@@ -57,12 +85,8 @@ class Warehouse:
         """
         for t in TABLES:
             if not self.exists("raw", t.name):
-                empty = self.spark.createDataFrame([], t.landed_schema())
-                empty.write.mode("overwrite").parquet(self.path("raw", t.name))
-        rows = [
-            (t.name, self.path("raw", t.name), ",".join(t.key), len(t.columns) + 1)
-            for t in TABLES
-        ]
+                self._write_buckets(self.spark.createDataFrame([], t.landed_schema()), t.name, only_present=False)
+        rows = [(t.name, self.path("raw", t.name), ",".join(t.key), len(t.columns) + 1) for t in TABLES]
         return self.spark.createDataFrame(rows, "table_name string, location string, key string, columns int")
 
     def land(self, table: str, deliveries: DataFrame) -> DataFrame:
@@ -70,14 +94,22 @@ class Warehouse:
 
         Re-landing the same rows leaves the table unchanged; a null key or an
         unknown column fails the batch before anything is written.  A missing
-        raw table is created by the first landing.
+        raw table is created by the first landing.  Only the buckets the batch's
+        keys fall in are read and rewritten; the list of those buckets (at most
+        ``buckets`` integers) is the only thing collected to the driver.
         """
         spec = SPECS[table]
-        stored = self.read("raw", table) if self.exists("raw", table) else None
+        first = upsert(None, deliveries, spec)  # validates the batch's columns before any job runs
+        if not self.exists("raw", table):
+            self._write_buckets(first, table, only_present=False)
+            return self.read("raw", table)
+        keys = deliveries.select(*spec.key)
+        touched = [r[0] for r in keys.select(self.bucket_of(spec).alias(BUCKET)).distinct().collect()]
+        if not touched:
+            return self.read("raw", table)
+        stored = self._raw_buckets(table).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
         merged = upsert(stored, deliveries, spec)
-        if stored is not None:
-            # The merge reads the files it replaces: materialise it in the shared
-            # checkpoint folder first, which also cuts the lineage.
-            checkpoint_root(self.spark)
-            merged = merged.checkpoint(eager=True)
-        return self.replace(merged, "raw", table)
+        # The merge reads the files it replaces: materialise it first.
+        checkpoint_root(self.spark)
+        self._write_buckets(merged.checkpoint(eager=True), table, only_present=True)
+        return self.read("raw", table)

@@ -116,3 +116,24 @@ def test_upsert_equals_row_by_row_model(spark, deliveries, parts):
         if sid not in best or candidate > best[sid]:
             best[sid] = candidate
     assert got == {k: (v[2] if v[1] else None) for k, v in best.items()}
+
+
+def test_a_small_batch_rewrites_only_its_buckets(spark, scratch_dir):
+    import os
+
+    wh = Warehouse(spark, scratch_dir, buckets=8)
+    rows = [supplier(f"S{i}", f"N{i}", hours=1) for i in range(40)]
+    wh.land("suppliers", spark.createDataFrame(rows, SCHEMA))
+    root = wh.path("raw", "suppliers")
+
+    def files():
+        return {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("_bucket=")}
+
+    before = files()
+    update = spark.createDataFrame([supplier("S7", "Renamed", hours=9)], SCHEMA)
+    bucket = update.select(wh.bucket_of(SUPPLIERS).alias("b")).collect()[0]["b"]
+    got = rows_by_id(wh.land("suppliers", update))
+    after = files()
+    assert got["S7"]["supplier_name"] == "Renamed" and len(got) == 40
+    changed = {d for d in after if after[d] != before.get(d)}
+    assert changed == {f"_bucket={bucket}"}
