@@ -94,22 +94,34 @@ class Warehouse:
 
         Re-landing the same rows leaves the table unchanged; a null key or an
         unknown column fails the batch before anything is written.  A missing
-        raw table is created by the first landing.  Only the buckets the batch's
-        keys fall in are read and rewritten; the list of those buckets (at most
-        ``buckets`` integers) is the only thing collected to the driver.
+        raw table is created by the first landing.
+        """
+        self.land_buckets(table, deliveries)
+        return self.read("raw", table)
+
+    def land_buckets(self, table: str, deliveries: DataFrame) -> list[int] | None:
+        """Upsert a batch and return the buckets it rewrote (``None``: the table was written whole).
+
+        Only the buckets the batch's keys fall in are read and rewritten; the
+        list of those buckets (at most ``buckets`` integers) is the only thing
+        collected to the driver.
         """
         spec = SPECS[table]
         first = upsert(None, deliveries, spec)  # validates the batch's columns before any job runs
         if not self.exists("raw", table):
             self._write_buckets(first, table, only_present=False)
-            return self.read("raw", table)
+            return None
         keys = deliveries.select(*spec.key)
-        touched = [r[0] for r in keys.select(self.bucket_of(spec).alias(BUCKET)).distinct().collect()]
-        if not touched:
-            return self.read("raw", table)
-        stored = self._raw_buckets(table).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        merged = upsert(stored, deliveries, spec)
-        # The merge reads the files it replaces: materialise it first.
-        checkpoint_root(self.spark)
-        self._write_buckets(merged.checkpoint(eager=True), table, only_present=True)
-        return self.read("raw", table)
+        touched = sorted(r[0] for r in keys.select(self.bucket_of(spec).alias(BUCKET)).distinct().collect())
+        if touched:
+            stored = self.raw_buckets(table, touched).drop(BUCKET)
+            merged = upsert(stored, deliveries, spec)
+            # The merge reads the files it replaces: materialise it first.
+            checkpoint_root(self.spark)
+            self._write_buckets(merged.checkpoint(eager=True), table, only_present=True)
+        return touched
+
+    def raw_buckets(self, table: str, buckets: list[int] | None = None) -> DataFrame:
+        """Stored rows of a raw table with their ``_bucket``; only ``buckets`` are read when given."""
+        rows = self._raw_buckets(table)
+        return rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from supplymart.operators.current import supplied_flag
-from supplymart.plans.warehouse import Warehouse
+from supplymart.plans.warehouse import BUCKET, Warehouse
 from supplymart.schemas import LANDED_AT, MATERIAL_FLOW_EVENTS, TableSpec
 
 EVENTS = MATERIAL_FLOW_EVENTS.name
@@ -56,20 +56,59 @@ def flow_throughput(events: DataFrame) -> DataFrame:
     )
 
 
+def throughput_partials(bucketed_events: DataFrame) -> DataFrame:
+    """Per event bucket, day and movement type: events, summed quantity and quantities present."""
+    return bucketed_events.groupBy(BUCKET, "event_ts", "event_type").agg(
+        F.count("*").alias("event_count"),
+        F.sum("qty").cast("bigint").alias("total_qty"),
+        F.count("qty").alias("qty_count"),
+    )
+
+
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """Daily throughput from per-bucket partials (a small table: buckets x days x types)."""
+    return partials.groupBy("event_ts", "event_type").agg(
+        F.sum("event_count").cast("bigint").alias("event_count"),
+        F.when(F.sum("qty_count") > 0, F.sum("total_qty")).cast("bigint").alias("total_qty"),
+    )
+
+
+def refresh_throughput(warehouse: Warehouse, touched: list[int] | None) -> DataFrame:
+    """Recompute the throughput partials of the event buckets a batch rewrote, then the result table.
+
+    Each bucket's partials are a function of the bucket's stored events only,
+    so recomputing the touched buckets (and replacing just their partitions)
+    keeps the result exact under updated redeliveries, and a replayed batch
+    recomputes the same values.
+    """
+    spark = warehouse.spark
+    partials_path = warehouse.path("marts", "flow_throughput_partials")
+    if not warehouse.exists("marts", "flow_throughput_partials"):
+        touched = None  # first refresh, or a restart before the first one finished: all buckets
+    fresh = throughput_partials(warehouse.raw_buckets(EVENTS, touched))
+    writer = fresh.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+    if touched is not None:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(partials_path)
+    result = combine_partials(spark.read.parquet(partials_path))
+    return warehouse.replace(result, "marts", "flow_throughput_daily_stream")
+
+
 def start_event_landing(
     stream: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True, throughput: bool = False
 ) -> StreamingQuery:
-    """Upsert each micro-batch into the raw event table; optionally rewrite the throughput table after it.
+    """Upsert each micro-batch into the raw event table; optionally refresh the throughput table after it.
 
-    The throughput table is recomputed from the stored event table after each
-    batch, so an updated redelivery replaces the old contribution and a replayed
-    batch leaves both tables as they were.
+    After each batch only the event buckets it rewrote are re-aggregated (see
+    ``refresh_throughput``), so an updated redelivery replaces the old
+    contribution, a replayed batch leaves both tables as they were, and a small
+    batch costs a small part of the table.
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        stored = warehouse.land(EVENTS, batch)
-        if throughput:
-            warehouse.replace(flow_throughput(stored), "marts", "flow_throughput_daily_stream")
+        touched = warehouse.land_buckets(EVENTS, batch)
+        if throughput and touched != []:
+            refresh_throughput(warehouse, touched)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
