@@ -93,6 +93,22 @@ def profile_operations(
     )
 
 
+def one_row_report(name: str, *parts: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Single-row aggregates side by side, as one row keyed ``table_name``.
+
+    The parts are stacked (each filling its own columns) and folded with one
+    aggregate, so no join, and no cross join of one-row frames, is needed.
+    """
+    stacked = [
+        part.select(
+            F.lit(name).alias("table_name"),
+            *[(F.col(c) if c in part.columns else F.lit(None).cast("bigint")).alias(c) for c in columns],
+        )
+        for part in parts
+    ]
+    return _union(stacked).groupBy("table_name").agg(*[F.max(c).alias(c) for c in columns])
+
+
 def redelivery_report(deliveries: dict[str, DataFrame]) -> DataFrame:
     """Per table: delivered rows, distinct rows, distinct keys and keys whose values changed.
 
@@ -113,14 +129,13 @@ def redelivery_report(deliveries: dict[str, DataFrame]) -> DataFrame:
             .agg(F.count("*").alias("versions"))
             .agg(F.count("*").alias("keys"), F.count_if(F.col("versions") >= 2).alias("changed_keys"))
         )
-        tagged = [
-            delivered.select(F.lit(table).alias("table_name"), "delivered_rows"),
-            distinct_rows.select(F.lit(table).alias("table_name"), "distinct_rows"),
-            versions.select(F.lit(table).alias("table_name"), "keys", "changed_keys"),
-        ]
         frames.append(
-            tagged[0].join(tagged[1], "table_name").join(tagged[2], "table_name").select(
-                "table_name", "delivered_rows", "distinct_rows", "keys", "changed_keys"
+            one_row_report(
+                table,
+                delivered,
+                distinct_rows,
+                versions,
+                columns=("delivered_rows", "distinct_rows", "keys", "changed_keys"),
             )
         )
     return _union(frames)

@@ -227,15 +227,13 @@ def land_all_sources(spark: SparkSession, source_dir: str, warehouse: str | None
 
 
 def _land_report(deliveries: dict[str, DataFrame], landed: dict[str, DataFrame]) -> DataFrame:
+    from supplymart.operators.audits import one_row_report
+
     frames = []
     for name in deliveries:
         delivered = deliveries[name].agg(F.count("*").alias("delivered_rows"))
         stored = landed[name].agg(F.count("*").alias("row_count"))
-        frames.append(
-            delivered.select(F.lit(name).alias("table_name"), "delivered_rows").join(
-                stored.select(F.lit(name).alias("table_name"), "row_count"), "table_name"
-            )
-        )
+        frames.append(one_row_report(name, delivered, stored, columns=("delivered_rows", "row_count")))
     return reduce(DataFrame.unionByName, frames)
 
 
