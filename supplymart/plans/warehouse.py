@@ -25,7 +25,7 @@ BUCKET = "_bucket"
 
 # Buckets per raw table.  Size it so that a bucket holds roughly 0.5-1 GB of a
 # table at full scale; the bucket count of an existing table must not change.
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 class Warehouse:
