@@ -324,8 +324,15 @@ def outbound_flow_events(spark: SparkSession, source_dir: str, end: date = setti
 
 
 def audit_source_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    from supplymart.schemas import SOURCE_RELATIONSHIPS
+
     m = _model(spark, source_dir)
-    return U.audit_source_integrity(lambda table, column: m.current(table, [column]), m.keys)
+    # One projection per child table covering all its foreign keys: one scan and
+    # one shuffle per table, shared by its relationships.
+    foreign_keys: dict[str, list[str]] = {}
+    for child, column, _, _ in SOURCE_RELATIONSHIPS:
+        foreign_keys.setdefault(child, []).append(column)
+    return U.audit_source_integrity(lambda table, column: m.current(table, foreign_keys[table]), m.keys)
 
 
 def audit_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
