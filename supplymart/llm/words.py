@@ -39,7 +39,7 @@ PUNCTUATION = SPACES.copy()
 PUNCTUATION[[b for b in range(128) if not chr(b).isalnum()]] = True
 
 
-def _slice_hashes(data: np.ndarray, first: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _slice_hashes(data: np.ndarray, first: np.ndarray, separators: np.ndarray, prefix: int | None):
     """Hash and start of each word in a buffer; `first` marks the bytes at which a text begins."""
     inside = ~separators[data]
     begins = inside.copy()
@@ -52,14 +52,18 @@ def _slice_hashes(data: np.ndarray, first: np.ndarray, separators: np.ndarray) -
     lengths = np.diff(np.append(words, len(place)))
     offset = np.arange(len(place)) - np.repeat(words, lengths)
     values = _power_table(int(lengths.max()))[offset] * (data[place].astype(np.uint64) + np.uint64(1))
+    if prefix:
+        values[offset >= prefix] = 0
     return mix(np.add.reduceat(values, words)), starts
 
 
-def word_hashes(texts: pa.Array, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: pa.Array, separators: np.ndarray = SPACES, prefix: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts, and the offsets at which each text's words begin.
 
     Words are runs of bytes that `separators` does not mark, compared as they stand; lower-case the
-    texts first to ignore case. Null and empty texts have no words. Memory is about 50 bytes for
+    texts first to ignore case. With `prefix` only the first so many bytes of a word count. Null and empty texts have no words. Memory is about 50 bytes for
     each byte of a slice of 1 MB, whatever the length of a text, plus 8 bytes a word.
     """
     texts = texts.cast(pa.large_string())
@@ -75,7 +79,7 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = SPACES) -> tuple[np.nd
         first = np.zeros(stop - at, bool)
         inner = bounds[np.searchsorted(bounds, at) : np.searchsorted(bounds, stop)]
         first[inner - at] = True
-        found, where = _slice_hashes(data[at:stop], first, separators)
+        found, where = _slice_hashes(data[at:stop], first, separators, prefix)
         hashes.append(found)
         starts.append(where + at)
         at = stop
@@ -105,3 +109,10 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = 8 << 20)
             to = max(at + 1, int(np.searchsorted(total, done + size, "right")))
             yield batch.slice(at, to - at)
             at = to
+
+
+def text_slices(texts: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
+    """Cut an array of texts so that a piece holds about `size` bytes, or a single text."""
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    for piece in chunks(iter([batch]), "text", size):
+        yield piece["text"]
