@@ -120,7 +120,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _neighbour_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of successive rows with the same key, in rows sorted by it."""
+    """Pairs of rows with the same key that are one or two rows apart, in rows sorted by it."""
     last = None
     for batch in batches:
         if not len(batch):
@@ -128,10 +128,12 @@ def _neighbour_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         if last is not None:
             batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
         key, node, size = (batch[c].to_numpy() for c in ("key", "node", "size"))
-        same = (key[1:] == key[:-1]) & (np.minimum(size[1:], size[:-1]) >= SIMILARITY * np.maximum(size[1:], size[:-1]))
-        a, b = node[:-1][same], node[1:][same]
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-        last = batch.slice(len(batch) - 1)
+        for gap in (1, 2):
+            (k,) = np.nonzero(key[gap:] == key[:-gap])
+            k = k[np.minimum(size[k], size[k + gap]) >= SIMILARITY * np.maximum(size[k], size[k + gap])]
+            a, b = node[k], node[k + gap]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        last = batch.slice(max(0, len(batch) - 2))
 
 
 def _alike_batches(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
@@ -155,12 +157,13 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     The sort ranges over key and order together, so a large group spreads over many tasks.
     """
     at = lambda step: F.col("keys")[F.pmod(F.col("pos") + F.lit(step), F.lit(SKETCHES))]
-    rows = sketches.select("node", "size", "keys", F.posexplode("keys").alias("pos", "key"))
-    shared = rows.groupBy("key").count().where("count > 1").select("key")
     near = lambda stride: F.struct(*(at(stride * k).alias(f"k{k}") for k in (1, 2, 3)))
+    rows = sketches.select("node", F.posexplode("keys").alias("pos", "key"))
+    shared = rows.groupBy("key").count().where("count > 1").select("key")
+    # Only rows that share a sketch are joined with the other sketches of their text again.
     members = stored(
-        sketches.select("node", "size", "keys", F.posexplode("keys").alias("pos", "key"))
-        .join(shared, "key", "left_semi")
+        rows.join(shared.hint("merge"), "key", "left_semi")
+        .join(sketches.hint("merge"), "node")
         .select("key", "node", "size", *(near(s).alias(f"order{k}") for k, s in enumerate(STRIDES))),
         "sketch-groups",
     )
@@ -187,7 +190,7 @@ def similar_texts(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     )
     pairs = stored(_candidates(sketches), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    compared = stored(texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "compared-texts")
+    compared = stored(texts.join(wanted.hint("merge"), "node", "left_semi").dropDuplicates(["node"]), "compared-texts")
     return (
         pairs.join(compared.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         .join(compared.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
