@@ -8,6 +8,7 @@ nothing outside can change. So the work on a very long piece stays close to line
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import os
 import re
@@ -30,8 +31,8 @@ from supplymart.llm.words import text_slices
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _LEAF_BYTES = 7
 _LOOSE_SPACE = re.compile(r" (?=\s)")
-#: Words that a worker remembers with their tokens at most: about 200 bytes each.
-REMEMBERED_WORDS = 700_000
+#: Pieces that a worker remembers with their tokens at most: about 200 bytes each.
+REMEMBERED_WORDS = 1_000_000
 
 
 class BytePairEncoder:
@@ -90,8 +91,15 @@ class BytePairEncoder:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+def _pieces(stretch: str) -> Sequence[str]:
+    """The pieces of a stretch of text; the common case of a word and a full stop or comma needs no search."""
+    if stretch[:1] == " " and stretch[-1] in ".," and stretch[1:-1].isalpha():
+        return stretch[:-1], stretch[-1]
+    return SPLIT.findall(stretch)
+
+
 class WordMemory:
-    """Token ids of texts, with those of the words met so far kept.
+    """Token ids of texts, with those of the pieces met so far kept.
 
     A text may be cut before each space that no further white space follows: the pieces on both sides
     stay the same. Such stretches repeat often, so their ids are looked up; only new pieces are encoded.
@@ -101,23 +109,33 @@ class WordMemory:
         self.encode_pieces, self.limit = encode_pieces, limit
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, stretches: set[str]) -> None:
-        split = {s: SPLIT.findall(s) for s in stretches if not (s[:1] == " " and s[1:].isalpha())}
-        pieces = list(stretches.difference(split).union(*split.values()).difference(self.known))
-        for piece, ids in zip(pieces, self.encode_pieces(pieces), strict=True):
-            self.known[piece] = pack(f"<{len(ids)}I", *ids)
-        for stretch, parts in split.items():
-            self.known[stretch] = b"".join(map(self.known.__getitem__, parts))
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
+        # Millions of new strings without cycles would set off the cycle collector over and over.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         cut = [
             SPLIT.findall(t) if "\0" in t or _LOOSE_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts
         ]
-        if len(self.known) > self.limit:
+        stretches = set().union(*cut)
+        split = {s: _pieces(s) for s in stretches.difference(self.known) if not (s[:1] == " " and s[1:].isalpha())}
+        new = list(stretches.difference(split).union(*split.values()).difference(self.known))
+        if len(self.known) + len(new) > self.limit and self.known:
             self.known = {}
-        self._learn(set().union(*cut).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, stretches)) for stretches in cut]
+            return self._encode(texts)
+        for piece, ids in zip(new, self.encode_pieces(new), strict=True):
+            self.known[piece] = pack(f"<{len(ids)}I", *ids)
+        found = {s: self.known[s] for s in stretches.difference(split)}
+        for stretch, pieces in split.items():
+            found[stretch] = b"".join([self.known[p] for p in pieces])
+        return [b"".join(map(found.__getitem__, own)) for own in cut]
 
 
 @lru_cache(1)
