@@ -8,7 +8,6 @@ nothing outside can change. So the work on a very long piece stays close to line
 from __future__ import annotations
 
 import base64
-import gc
 import hashlib
 import os
 import re
@@ -111,16 +110,6 @@ class WordMemory:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        # Millions of new strings without cycles would set off the cycle collector over and over.
-        collecting = gc.isenabled()
-        gc.disable()
-        try:
-            return self._encode(texts)
-        finally:
-            if collecting:
-                gc.enable()
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
         cut = [
             SPLIT.findall(t) if "\0" in t or _LOOSE_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts
         ]
@@ -129,7 +118,7 @@ class WordMemory:
         new = list(stretches.difference(split).union(*split.values()).difference(self.known))
         if len(self.known) + len(new) > self.limit and self.known:
             self.known = {}
-            return self._encode(texts)
+            return self.encode(texts)
         for piece, ids in zip(new, self.encode_pieces(new), strict=True):
             self.known[piece] = pack(f"<{len(ids)}I", *ids)
         found = {s: self.known[s] for s in stretches.difference(split)}

@@ -143,9 +143,14 @@ def fit_toxicity(
     narrow = lambda rows: _Rows([p[p >= 0] for p in (place[x] for x in rows)], len(kept))
     x, before, after = narrow(own), narrow([own[k] for k in named]), narrow([other[k] for k in named])
 
-    # Accelerated proximal gradient steps, scaled by how often a feature occurs.
+    # Accelerated proximal gradient steps, each weight's as long as the loss bends little along it.
     weights = moving = np.zeros(len(kept))
-    rate = 4 / (1 + np.sqrt(counts[kept] / len(y)) * np.sqrt(np.bincount(x.owner, minlength=len(y)).mean()))
+    bend = (1 + np.sqrt(counts[kept] / len(y)) * np.sqrt(np.bincount(x.owner, minlength=len(y)).mean())) / 4
+    if named:
+        changed = [np.setxor1d(own[k], other[k]) for k in named]
+        swapped = narrow(changed)
+        bend += swap_penalty * max(map(len, changed)) * swapped.back(np.ones(len(named))) / len(named)
+    rate = 1 / bend
     for k in range(steps):
         error = 1 / (1 + np.exp(-(x.times(moving) + bias))) - y
         slope = x.back(error) / len(y)
