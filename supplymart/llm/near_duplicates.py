@@ -31,7 +31,7 @@ SKETCHES = 32
 SKETCH_SHINGLES = 5
 #: Neighbour orders within a group of texts that agree on a sketch: how far apart the further
 #: sketches lie by which the group is sorted.
-STRIDES = (1, -1, 7, 11)
+STRIDES = (1, -1, 7, 11, 13)
 
 _MULTIPLIERS = mix(np.arange(1, 4097, dtype=np.uint64)) | np.uint64(1)
 
@@ -119,8 +119,8 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _neighbour_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows with the same key that are one or two rows apart, in rows sorted by it."""
+def _neighbour_batches(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows with the same key that are up to `reach` rows apart, in rows sorted by it."""
     last = None
     for batch in batches:
         if not len(batch):
@@ -128,12 +128,12 @@ def _neighbour_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         if last is not None:
             batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
         key, node, size = (batch[c].to_numpy() for c in ("key", "node", "size"))
-        for gap in (1, 2):
+        for gap in range(1, reach + 1):
             (k,) = np.nonzero(key[gap:] == key[:-gap])
             k = k[np.minimum(size[k], size[k + gap]) >= SIMILARITY * np.maximum(size[k], size[k + gap])]
             a, b = node[k], node[k + gap]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-        last = batch.slice(max(0, len(batch) - 2))
+        last = batch.slice(max(0, len(batch) - reach))
 
 
 def _alike_batches(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
@@ -174,7 +174,7 @@ def _candidates(sketches: DataFrame) -> DataFrame:
             .repartitionByRange("key", f"order{k}", "node")
             .sortWithinPartitions("key", f"order{k}", "node")
             .select("key", "node", "size")
-            .mapInArrow(_neighbour_batches, "a long, b long")
+            .mapInArrow(partial(_neighbour_batches, reach=1 if k else 2), "a long, b long")
         )
         pairs = ranked if pairs is None else pairs.unionByName(ranked)
     return pairs.distinct()
