@@ -87,7 +87,7 @@ def upsert(current: DataFrame | None, batch: DataFrame, spec: TableSpec, stamp:
     if stamp not in batch.columns:
         raise ValueError(f"delivery of {spec.name} lacks the landing stamp {stamp}")
 
-    def normalise(df: DataFrame) -> DataFrame:
+    def normalise(df: DataFrame, arrival: Column) -> DataFrame:
         cols: list[Column] = []
         for c, t in spec.columns:
             if c in df.columns:
@@ -98,7 +98,7 @@ def upsert(current: DataFrame | None, batch: DataFrame, spec: TableSpec, stamp:
                 cols.append(F.lit(None).cast(t).alias(c))
                 cols.append(F.lit(False).alias(supplied_flag(c)))
         cols.append(F.col(stamp).cast("timestamp").alias(stamp))
-        return df.select(*cols)
+        return df.select(*cols, arrival.alias("_arrival"))
 
     whole_rows = all(c in batch.columns for c in spec.column_names) and not any(
         c.startswith(SUPPLIED_PREFIX) for c in batch.columns
@@ -115,11 +115,12 @@ def upsert(current: DataFrame | None, batch: DataFrame, spec: TableSpec, stamp:
         rows = typed if current is None else current.select(*spec.column_names, stamp).unionByName(typed)
         return latest_rows(rows, spec.key, stamp)
 
-    batch = reject_null_keys(normalise(batch), spec.key, spec.name)
-    rows = batch if current is None else normalise(current).unionByName(batch)
+    # Of two deliveries with one stamp the later one in the batch wins, and any wins over the stored row.
+    batch = reject_null_keys(normalise(batch, F.monotonically_increasing_id()), spec.key, spec.name)
+    rows = batch if current is None else normalise(current, F.lit(-1).cast("long")).unionByName(batch)
     aggs = []
     for c in spec.value_columns:
-        chosen = F.struct(F.when(F.col(supplied_flag(c)), F.col(stamp)).alias("s"), F.col(c).alias("v"))
+        chosen = F.struct(F.when(F.col(supplied_flag(c)), F.col(stamp)).alias("s"), "_arrival", F.col(c).alias("v"))
         aggs.append(F.max(chosen).getField("v").alias(c))
     aggs.append(F.max(stamp).alias(stamp))
     merged = rows.groupBy(*spec.key).agg(*aggs)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.schemas import SPECS, TableSpec
+from supplymart.schemas import TableSpec
 
 
 def stage(current: DataFrame, table: TableSpec) -> DataFrame:
@@ -26,39 +26,3 @@ def stage(current: DataFrame, table: TableSpec) -> DataFrame:
         else:
             cols.append(F.col(c).cast(t).alias(c))
     return current.select(*cols)
-
-
-def stg_suppliers(current: DataFrame) -> DataFrame:
-    return stage(current, SPECS["suppliers"])
-
-
-def stg_skus(current: DataFrame) -> DataFrame:
-    return stage(current, SPECS["skus"])
-
-
-def stg_purchase_orders(current: DataFrame) -> DataFrame:
-    return stage(current, SPECS["purchase_orders"])
-
-
-def stg_purchase_order_lines(current: DataFrame) -> DataFrame:
-    return stage(current, SPECS["purchase_order_lines"])
-
-
-def stg_shipments(current: DataFrame) -> DataFrame:
-    return stage(current, SPECS["shipments"])
-
-
-def stg_shipment_lines(current: DataFrame) -> DataFrame:
-    return stage(current, SPECS["shipment_lines"])
-
-
-def stg_quality_inspections(current: DataFrame) -> DataFrame:
-    return stage(current, SPECS["quality_inspections"])
-
-
-def stg_inventory_snapshots(current: DataFrame) -> DataFrame:
-    return stage(current, SPECS["inventory_snapshots"])
-
-
-def stg_material_flow_events(current: DataFrame) -> DataFrame:
-    return stage(current, SPECS["material_flow_events"])

@@ -9,13 +9,12 @@ step; only the small check reports ever reach the Spark driver.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplymart import settings
 from supplymart.operators import quality as Q
 from supplymart.plans.model import MART_NAMES, SupplyChainModel
 from supplymart.plans.warehouse import Warehouse
@@ -75,17 +74,18 @@ def build_marts(
 ) -> DataFrame:
     """Build and replace all nine marts from current source rows; report their sizes.
 
-    The declared data tests run after the marts are written and fail the build
-    (``DataQualityError``) when any of them finds rows.
+    The marts are written as candidates first. The declared data tests fail the
+    build (``DataQualityError``) when any of them finds rows, and the earlier
+    marts then stay as they are.
     """
     wh = _warehouse(spark, warehouse)
     model = SupplyChainModel.from_source_dir(spark, source_dir)
-    stored = write_marts(model, wh)
+    candidate = write_marts(model, wh, layer="candidate")
     if run_tests:
-        failures = run_data_tests(model, stored)
+        failures = run_data_tests(model, candidate)
         if failures:
             raise Q.DataQualityError("data tests found rows: " + ", ".join(f"{t} ({n})" for t, n in failures))
-    return _mart_sizes(spark, stored)
+    return _mart_sizes(spark, {name: wh.replace(df, "marts", name) for name, df in candidate.items()})
 
 
 def publish_marts(
@@ -119,6 +119,7 @@ def publish_marts(
     entries = []
     for t in TABLES:
         register(raw_schema, t.name, wh.path("raw", t.name))
+        spark.sql(f"MSCK REPAIR TABLE {raw_schema}.{t.name}")  # finds the table's partitions
         casts = ", ".join(f"CAST({c} AS {typ}) AS {c}" for c, typ in t.columns)
         spark.sql(f"CREATE OR REPLACE VIEW {staging_schema}.stg_{t.name} AS SELECT {casts} FROM {raw_schema}.{t.name}")
         entries.append((raw_schema, t.name, "table", wh.path("raw", t.name)))
@@ -157,15 +158,17 @@ def daily_refresh(
     spark: SparkSession,
     source_dir: str,
     warehouse: str | None = None,
-    now: datetime = settings.AS_OF,
+    now: datetime | None = None,
     raise_on_failure: bool = False,
 ) -> DataFrame:
     """Land, build candidate marts, run data tests and gates in order; publish only when all pass.
 
     Returns one row per step run: (step, status, detail).  Steps after the
     first failure are not run; with ``raise_on_failure`` the failure is raised
-    after the report is built.
+    after the report is built.  Freshness is judged at ``now``, by default the
+    current time.
     """
+    now = now or datetime.now(timezone.utc)
     wh = _warehouse(spark, warehouse)
     steps: list[tuple[int, str, str, str]] = []
 

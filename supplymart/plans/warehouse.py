@@ -71,7 +71,7 @@ class Warehouse:
 
     def _write_buckets(self, rows: DataFrame, table: str, only_present: bool) -> None:
         spec = SPECS[table]
-        bucketed = rows.withColumn(BUCKET, self.bucket_of(spec)).repartition(BUCKET)
+        bucketed = rows.withColumn(BUCKET, self.bucket_of(spec)).hint("rebalance", BUCKET)
         writer = bucketed.write.mode("overwrite").partitionBy(BUCKET)
         if only_present:
             writer = writer.option("partitionOverwriteMode", "dynamic")

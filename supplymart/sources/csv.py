@@ -8,32 +8,53 @@ as text; landing casts each column to its declared type.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import csv
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplymart.schemas import LANDED_AT, spec
 
 # The banner line written at the top of every exported CSV file.
-BANNER = "# SYNTHETIC DATA"
+BANNER = "# supplymart export"
 
 
-def read_csv_drop(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a CSV drop, all columns as text, bound by header.
+def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files of a drop by their header line, the first that is not a banner."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line")
+    )
+    found: dict[str, list[str]] = {}
+    for row in lines.where("value not like '#%'").groupBy("file").agg(F.min_by("value", "line").alias("header")).collect():
+        found.setdefault(row["header"], []).append(row["file"])
+    return found
+
+
+def read_csv_drop(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a CSV drop, all columns as text; each file is bound by its own header.
 
-    The ``#`` banner line is skipped; an empty field is read as null.
+    Only a ``#`` line at the very top of a file is a banner.  Values may hold
+    line breaks within quotes; an empty field is read as null.  A column that
+    some files lack is null there.  A drop without any header gives ``None``.
     """
-    return (
-        spark.read.option("header", True)
-        .option("comment", "#")
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    drop = None
+    for header, files in sorted(_headers(spark, path).items()):
+        columns = next(csv.reader([header.rstrip("\r")]))
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+        # The reader skips one line of each file: the banner, or the header of a file without one.
+        rows = (
+            spark.read.schema(schema)
+            .options(header=True, escape='"', multiLine=True, mode="FAILFAST")
+            .csv(files)
+        )
+        if header.endswith("\r"):  # lines end in CR LF, of which the reader may leave the CR in the last value
+            rows = rows.withColumn(columns[-1], F.regexp_replace(F.col(f"`{columns[-1]}`"), "\r$", ""))
+            rows = rows.withColumn(columns[-1], F.nullif(F.col(f"`{columns[-1]}`"), F.lit("")))
+        rows = rows.where(~reduce(Column.__and__, [F.col(f"`{c}`").eqNullSafe(F.lit(c)) for c in columns]))
+        drop = rows if drop is None else drop.unionByName(rows, allowMissingColumns=True)
+    return drop
 
 
 def csv_deliveries(spark: SparkSession, path: str, table: str, landed_at=None) -> DataFrame:
@@ -43,7 +64,7 @@ def csv_deliveries(spark: SparkSession, path: str, table: str, landed_at=None) -
     columns are rejected when the batch is landed.
     """
     rows = read_csv_drop(spark, path)
-    if not rows.columns:
+    if rows is None:
         return spark.createDataFrame([], spec(table).text_schema().add(LANDED_AT, T.TimestampType()))
     stamp = F.lit(landed_at).cast("timestamp") if landed_at is not None else F.current_timestamp()
     if LANDED_AT in rows.columns:
@@ -51,28 +72,13 @@ def csv_deliveries(spark: SparkSession, path: str, table: str, landed_at=None) -
     return rows.withColumn(LANDED_AT, stamp)
 
 
-def _with_header(columns: list[str], banner: str):
-    header = ",".join(columns)
-
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = True
-        for batch in batches:
-            if first:
-                yield pd.DataFrame({"value": [banner, header]})
-                first = False
-            yield batch
-
-    return add
-
-
 def write_csv_table(df: DataFrame, path: str, banner: str = BANNER) -> None:
     """Write ``df`` as CSV part files, each with the banner line and a header row.
 
     Values are rendered by Spark's CSV writer (quoted where needed, booleans as
     ``true``/``false``, dates ISO).  Each task writes its own part file, so the
-    export is as parallel as the table; rows are sorted within each part.
+    export is as parallel as the table.
     """
-    columns = df.columns
     options = {
         "nullValue": "",
         "dateFormat": "yyyy-MM-dd",
@@ -80,14 +86,16 @@ def write_csv_table(df: DataFrame, path: str, banner: str = BANNER) -> None:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
-    lines = df.sortWithinPartitions(*columns).select(
-        F.to_csv(F.struct(*[F.col(c) for c in columns]), options).alias("value")
-    )
-    framed = lines.mapInPandas(_with_header(columns, banner), "value string")
+    top = [F.lit(banner), F.lit(",".join(df.columns))]
+    line = F.to_csv(F.struct(*[F.col(c) for c in df.columns]), options)
+    # Within a task the lower 33 bits of the row number count from 0.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    numbered = df.select(line.alias("line"), first.alias("first"))
+    framed = numbered.select(F.explode(F.when(F.col("first"), F.array(*top, "line")).otherwise(F.array("line"))).alias("value"))
     framed.write.mode("overwrite").text(path)
     spark = df.sparkSession
     if spark.read.text(path).isEmpty():
         # An empty table is exported as the banner and header alone.
-        spark.createDataFrame([(banner,), (",".join(columns),)], "value string").coalesce(1).write.mode(
+        spark.createDataFrame([(banner,), (",".join(df.columns),)], "value string").coalesce(1).write.mode(
             "overwrite"
         ).text(path)

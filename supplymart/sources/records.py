@@ -33,7 +33,7 @@ def unknown_fields(batch: DataFrame, table: str) -> list[str]:
     Only the distinct field names reach the driver: a handful of strings,
     however many records there are.
     """
-    known = set(spec(table).column_names)
+    known = {*spec(table).column_names, LANDED_AT}  # a stray stamp is ignored: landing sets its own
     names = batch.select(F.explode("_fields").alias("f")).distinct().collect()
     return sorted(r["f"] for r in names if r["f"] not in known)
 

@@ -23,12 +23,14 @@ EVENTS = MATERIAL_FLOW_EVENTS.name
 
 
 def read_event_files(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet event files of ``folder`` matching ``file_glob`` as a stream, in arrival order."""
+    """Parquet event files of ``folder`` matching ``file_glob`` as a stream, in arrival order.
+
+    A match may be a file or a folder of part files.
+    """
     return (
         spark.readStream.schema(MATERIAL_FLOW_EVENTS.landed_schema())
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{file_glob}")
     )
 
 

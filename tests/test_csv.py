@@ -43,3 +43,21 @@ def test_columns_bind_by_header_name(spark, tmp_path):
     landed = upsert(None, csv_deliveries(spark, str(path), "suppliers", landed_at=T0), SUPPLIERS).collect()
     assert landed[0]["supplier_id"] == "S7" and landed[0]["promised_lead_time_days"] == 12
     assert landed[0]["tier"] is None
+
+
+def _land(spark, path):
+    landed = upsert(None, csv_deliveries(spark, str(path), "suppliers", landed_at=T0), SUPPLIERS)
+    return {r["supplier_id"]: r for r in landed.collect()}
+
+
+def test_rows_may_begin_with_a_hash_and_hold_line_breaks(spark, tmp_path):
+    path = tmp_path / "drop.csv"
+    path.write_text('# banner\nsupplier_name,supplier_id\n#1 Bolts,S1\nPlain,S2\n"Two\nlines",S3\n')
+    assert {k: r["supplier_name"] for k, r in _land(spark, path).items()} == {"S1": "#1 Bolts", "S2": "Plain", "S3": "Two\nlines"}
+
+
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("# banner\nsupplier_id,supplier_name\nS1,One\n")
+    (tmp_path / "b.csv").write_text("supplier_name,tier,supplier_id\nTwo,approved,S2\n")
+    found = _land(spark, tmp_path)
+    assert [(r["supplier_name"], r["tier"]) for _, r in sorted(found.items())] == [("One", None), ("Two", "approved")]

@@ -28,8 +28,6 @@ KEYS = {
     "int_inventory_daily": ["snapshot_date", "sku_id"],
     "fct_inventory_daily": ["inventory_day_key"],
     "int_po_cycle": ["po_id"],
-    "kpi_supplier_scorecard": ["supplier_id"],
-    "kpi_supplier_monthly": None,
     "kpi_sku_inventory": ["sku_id"],
     "land_suppliers": ["supplier_id"],
     "land_skus": ["sku_id"],
@@ -56,16 +54,12 @@ KEYS = {
     "gate_row_counts": ["check_name", "table_name"],
     "gate_freshness": ["check_name", "table_name"],
     "gate_null_rates": ["check_name", "table_name", "column_name"],
-    "gate_mart_quality": ["check_name"],
     "source_freshness": ["table_name"],
-    "check_relationships": ["test_name", "child_key"],
-    "check_kpi_ranges": ["check_name", "id"],
     "flow_throughput_daily": ["sku_id", "event_ts", "event_type"],
     "late_event_report": ["event_id"],
     "carrier_on_time": ["carrier_name"],
     "stockout_episodes": ["sku_id", "start_date"],
     "supplier_spend_monthly": ["supplier_id", "month"],
-    "supplier_ranking": ["rank"],
     "redelivery_report": ["table_name"],
     "supplier_history": ["supplier_id", "valid_from"],
     "stg_suppliers": ["supplier_id"],

@@ -5,6 +5,9 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
+import pytest
+
+from supplymart.operators.quality import DataQualityError
 from supplymart.plans import refresh
 from supplymart.schemas import SPECS
 
@@ -59,3 +62,35 @@ def test_stale_sources_stop_at_the_freshness_gate(spark, tmp_path, scratch_dir):
     report = refresh.daily_refresh(spark, str(source), warehouse=scratch_dir, now=late).orderBy("step_order").collect()
     assert report[-1]["step"] == "gate_freshness" and report[-1]["status"] == "failed"
     assert "freshness" in report[-1]["detail"]
+
+
+def _deliver(spark, folder, tables):
+    for table, rows in tables.items():
+        df = spark.createDataFrame([(*r, LANDED) for r in rows], SPECS[table].landed_schema())
+        df.write.parquet(str(folder / f"{table}.parquet"))
+    return str(folder)
+
+
+def test_build_reports_clean_marts_and_keeps_them_when_a_later_build_fails(spark, tmp_path, scratch_dir):
+    tables = clean_tables()
+    sizes = refresh.build_marts(spark, _deliver(spark, tmp_path / "clean", tables), warehouse=scratch_dir)
+    assert {r["mart_name"]: r["row_count"] for r in sizes.collect()} == {
+        "dim_supplier": 10, "dim_sku": 100, "fct_purchase_order_lines": 100, "fct_shipments": 100,
+        "fct_quality_inspections": 100, "fct_inventory_daily": 1000, "kpi_supplier_scorecard": 10,
+        "kpi_supplier_monthly": spark.read.parquet(f"{scratch_dir}/marts/kpi_supplier_monthly").count(),
+        "kpi_sku_inventory": 100,
+    }
+    tables["purchase_orders"] = [(p, "S99", *rest) for p, _, *rest in tables["purchase_orders"]]  # no such supplier
+    with pytest.raises(DataQualityError, match="check_relationships"):
+        refresh.build_marts(spark, _deliver(spark, tmp_path / "bad", tables), warehouse=scratch_dir)
+    assert spark.read.parquet(f"{scratch_dir}/marts/fct_shipments").where("supplier_id = 'S99'").count() == 0
+
+
+def test_published_tables_answer_sql(spark, tmp_path, scratch_dir):
+    source = _deliver(spark, tmp_path / "deliveries", clean_tables())
+    for _ in range(2):  # publishing again replaces everything
+        entries = refresh.publish_marts(spark, source, warehouse=scratch_dir).collect()
+    counts = {f"{r['schema']}.{r['name']}": spark.sql(f"select * from {r['schema']}.{r['name']}").count() for r in entries}
+    for table, rows in clean_tables().items():
+        assert counts[f"raw.{table}"] == counts[f"staging.stg_{table}"] == len(rows)
+    assert counts["marts.dim_supplier"] == 10 and min(counts.values()) > 0

@@ -56,3 +56,12 @@ def test_stream_restart_matches_batch_landing(spark, scratch_dir, tmp_path):
     expected = latest_rows(read_deliveries(spark, source, "material_flow_events"), MATERIAL_FLOW_EVENTS.key)
     assert _rows(wh.read("raw", "material_flow_events")) == _rows(expected)
     assert _rows(wh.read("marts", "flow_throughput_daily_stream")) == _rows(flow_throughput(expected))
+
+
+def test_a_folder_of_part_files_is_streamed_like_a_single_file(spark, scratch_dir, tmp_path):
+    events = read_deliveries(spark, scale_dir("sf0.001"), "material_flow_events")
+    events.repartition(3).write.parquet(str(tmp_path / "material_flow_events.parquet"))
+    wh = Warehouse(spark, scratch_dir)
+    stream = read_event_files(spark, str(tmp_path), "material_flow_events*.parquet")
+    start_event_landing(stream, wh, f"{scratch_dir}/_checkpoints/events").awaitTermination()
+    assert _rows(wh.read("raw", "material_flow_events")) == _rows(latest_rows(events, MATERIAL_FLOW_EVENTS.key))
