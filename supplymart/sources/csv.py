@@ -41,7 +41,7 @@ def read_csv_drop(spark: SparkSession, path: str) -> DataFrame | None:
     """
     drop = None
     for header, files in sorted(_headers(spark, path).items()):
-        columns = next(csv.reader([header.rstrip("\r")]))
+        columns = next(csv.reader([header]))
         schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
         # The reader skips one line of each file: the banner, or the header of a file without one.
         rows = (
@@ -49,9 +49,9 @@ def read_csv_drop(spark: SparkSession, path: str) -> DataFrame | None:
             .options(header=True, escape='"', multiLine=True, mode="FAILFAST")
             .csv(files)
         )
-        if header.endswith("\r"):  # lines end in CR LF, of which the reader may leave the CR in the last value
-            rows = rows.withColumn(columns[-1], F.regexp_replace(F.col(f"`{columns[-1]}`"), "\r$", ""))
-            rows = rows.withColumn(columns[-1], F.nullif(F.col(f"`{columns[-1]}`"), F.lit("")))
+        # Where lines end in CR LF, the reader may leave the CR in the last value.
+        last = F.regexp_replace(F.col(f"`{columns[-1]}`"), "\r$", "")
+        rows = rows.withColumn(columns[-1], F.nullif(last, F.lit("")))
         rows = rows.where(~reduce(Column.__and__, [F.col(f"`{c}`").eqNullSafe(F.lit(c)) for c in columns]))
         drop = rows if drop is None else drop.unionByName(rows, allowMissingColumns=True)
     return drop
