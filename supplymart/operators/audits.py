@@ -24,16 +24,18 @@ def audit_source_integrity(column_values, parent_keys, relationships=SOURCE_RELA
     """Orphan counts per declared relationship; a null foreign key counts as an orphan.
 
     ``column_values(table, column)`` gives the column of a table's current rows
-    and ``parent_keys(table)`` the parent's distinct keys.  Each count is an
-    anti-join of the child column against the parent's keys, then a global
-    count; the twelve counts run as one job.
+    and ``parent_keys(table)`` the parent's distinct keys.  The rows of each
+    foreign-key value are counted before the anti-join against the parent's
+    keys, so a frequent value is a single row there; the twelve counts run as
+    one job.
     """
     frames = []
     for child, column, parent, parent_key in relationships:
         keys = parent_keys(parent).select(F.col(parent_key).alias(column)).distinct()
-        orphans = column_values(child, column).select(column).join(keys, column, "left_anti")
+        values = column_values(child, column).groupBy(column).agg(F.count("*").alias("rows"))
+        orphans = values.join(keys, column, "left_anti")
         frames.append(
-            orphans.agg(F.count("*").alias("orphans")).select(
+            orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("orphans")).select(
                 F.lit(f"{child}.{column}").alias("relationship"),
                 "orphans",
                 (F.col("orphans") == 0).alias("passed"),

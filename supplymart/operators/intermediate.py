@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.measures import exact_ratio
+from supplymart.operators.spread import spread_join
 
 
 def _order_dates(orders: DataFrame) -> DataFrame:
@@ -91,9 +92,13 @@ def int_po_cycle(orders: DataFrame, lines: DataFrame, shipment_lines: DataFrame)
 
 
 def int_inspection_quality(inspections: DataFrame, skus: DataFrame) -> DataFrame:
-    """Inspections of known SKUs, attributed to the SKU's primary supplier."""
+    """Inspections of known SKUs, attributed to the SKU's primary supplier.
+
+    A few SKUs may hold a large share of all inspections, so their rows are
+    spread over several tasks.
+    """
     owners = skus.select("sku_id", F.col("primary_supplier_id").alias("supplier_id"))
-    return inspections.join(owners, "sku_id", "inner").select(
+    return spread_join(inspections, owners, "sku_id", deal_by="inspection_id").select(
         "inspection_id",
         "shipment_line_id",
         "sku_id",

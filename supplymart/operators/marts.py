@@ -200,8 +200,8 @@ def kpi_supplier_monthly(shipments_fact: DataFrame, lines_fact: DataFrame, inspe
 
     Shipment measures go by received month, fill rate by the line's first-receipt
     month (unreceived lines are left out), defect PPM by inspection month.  A
-    (supplier, month) pair with a null part yields a row whose key, ids and
-    measures are all null; no empty months are added.
+    (supplier, month) pair with a null part keeps its supplier and month, and its
+    key and measures are null; no empty months are added.
     """
 
     def month(c: str):
@@ -229,8 +229,8 @@ def kpi_supplier_monthly(shipments_fact: DataFrame, lines_fact: DataFrame, inspe
 
     return joined.select(
         F.concat(F.col("supplier_id"), F.lit("|"), F.date_format("month", "yyyy-MM-dd")).alias("supplier_month_key"),
-        kept(F.col("supplier_id"), "supplier_id"),
-        kept(F.col("month"), "month"),
+        "supplier_id",
+        "month",
         kept(F.col("shipment_count"), "shipment_count"),
         kept(rounded_ratio("_on_time", "shipment_count", 4), "otd_rate"),
         kept(rounded_ratio("_lead_sum", "_lead_count", 1), "avg_lead_time_days"),

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart import settings
+from supplymart.operators.spread import spread_join
 from supplymart.schemas import LANDED_AT
 
 REPORT_COLUMNS = ("check_name", "table_name", "column_name", "observed", "threshold", "passed")
@@ -30,10 +31,10 @@ class DataQualityError(Exception):
     """A data-quality check failed; the run stops here."""
 
 
-def _report(
-    agg: DataFrame, check: str, table: str, column: str | None, observed: Column, threshold: float, passed: Column
-) -> DataFrame:
-    return agg.select(
+def _report_row(
+    check: str, table: str, column: str | None, observed: Column, threshold: float, passed: Column
+) -> Column:
+    return F.struct(
         F.lit(check).alias("check_name"),
         F.lit(table).alias("table_name"),
         F.lit(column).cast("string").alias("column_name"),
@@ -43,6 +44,15 @@ def _report(
     )
 
 
+def _rows(agg: DataFrame, rows: Iterable[Column]) -> DataFrame:
+    """Several report rows from one row of measures, so that the measures are taken once."""
+    return agg.select(F.inline(F.array(*rows)))
+
+
+def _report(agg: DataFrame, *row) -> DataFrame:
+    return _rows(agg, [_report_row(*row)])
+
+
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -97,19 +107,18 @@ def gate_freshness(
 def gate_null_rates(tables: dict[str, DataFrame], columns=settings.CRITICAL_COLUMNS) -> DataFrame:
     """Null-rate check at 0.0 on the critical columns; one aggregate per table."""
     frames = []
-    by_table: dict[str, list[str]] = {}
+    by_table: dict[str, list[str]] = {}  # in the order of the declared columns
     for t, c in columns:
         by_table.setdefault(t, []).append(c)
     for t, cols in by_table.items():
         aggs = [F.count("*").alias("n")] + [F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in cols]
-        agg = tables[t].agg(*aggs)
+        rows = []
         for c in cols:
             rate = F.try_divide(F.col(f"nulls_{c}").cast("double"), F.col("n").cast("double"))
             passed = F.coalesce(rate.isNotNull() & (rate <= F.lit(0.0)), F.lit(False))
-            frames.append((t, c, _report(agg, "null_rate", t, c, rate, 0.0, passed)))
-    order = {tc: i for i, tc in enumerate(columns)}
-    frames.sort(key=lambda f: order[(f[0], f[1])])
-    return _union(f[2] for f in frames)
+            rows.append(_report_row("null_rate", t, c, rate, 0.0, passed))
+        frames.append(_rows(tables[t].agg(*aggs), rows))
+    return _union(frames)
 
 
 MART_EXPECTATIONS = (
@@ -152,9 +161,12 @@ def gate_mart_quality(scorecard: DataFrame, supplier_dim: DataFrame) -> DataFram
         outside("composite_score", 0, 100).alias("composite_score_range"),
         F.abs(F.count_if(card) - F.count_if(~card)).alias("row_count_matches"),
     )
-    return _union(
-        _report(agg, name, "kpi_supplier_scorecard", None, F.col(name), 0, F.col(name) == 0)
-        for name in MART_EXPECTATIONS
+    return _rows(
+        agg,
+        [
+            _report_row(name, "kpi_supplier_scorecard", None, F.col(name), 0, F.col(name) == 0)
+            for name in MART_EXPECTATIONS
+        ],
     )
 
 
@@ -269,14 +281,14 @@ def check_not_null(models, tests=NOT_NULL_TESTS) -> DataFrame:
     ``test_name`` is ``model.column``; a null key identifies no row, so the
     report counts the offending rows per test.  Empty when every test passes.
     """
-    frames = []
+    columns: dict[str, list[str]] = {}
     for model, column in tests:
-        df = models(model)
-        frames.append(
-            df.agg(F.count_if(F.col(column).isNull()).alias("offending_rows")).select(
-                F.lit(f"{model}.{column}").alias("test_name"), "offending_rows"
-            )
-        )
+        columns.setdefault(model, []).append(column)
+    frames = []
+    for model, names in columns.items():
+        nulls = models(model).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in names])
+        found = [F.struct(F.lit(f"{model}.{c}").alias("test_name"), F.col(c).alias("offending_rows")) for c in names]
+        frames.append(_rows(nulls, found))
     return _union(frames).where(F.col("offending_rows") > 0)
 
 
@@ -298,11 +310,15 @@ def check_unique(models, tests=UNIQUE_TESTS) -> DataFrame:
 
 
 def check_relationships(models, tests=RELATIONSHIP_TESTS) -> DataFrame:
-    """Non-null foreign keys with no parent row: ``(test_name, child_key, value)``."""
+    """Non-null foreign keys with no parent row: ``(test_name, child_key, value)``.
+
+    The rows of a frequent foreign key are spread over several tasks.
+    """
     frames = []
     for child, fk, child_key, parent, parent_key in tests:
         parents = models(parent).select(F.col(parent_key).alias(fk)).distinct()
-        orphans = models(child).where(F.col(fk).isNotNull()).join(parents, fk, "left_anti")
+        children = models(child).where(F.col(fk).isNotNull()).select(child_key, fk)
+        orphans = spread_join(children, parents, fk, deal_by=child_key, how="left_anti")
         frames.append(
             orphans.select(
                 F.lit(f"{child}.{fk}").alias("test_name"),
@@ -313,6 +329,16 @@ def check_relationships(models, tests=RELATIONSHIP_TESTS) -> DataFrame:
     return _union(frames)
 
 
+#: The mart that holds each KPI with a valid range.
+RANGE_MARTS = {
+    "otd_rate": "kpi_supplier_scorecard",
+    "fill_rate": "kpi_supplier_scorecard",
+    "composite_score": "kpi_supplier_scorecard",
+    "stockout_frequency": "kpi_sku_inventory",
+    "line_fill_rate": "fct_purchase_order_lines",
+}
+
+
 def check_kpi_ranges(scorecard: DataFrame, sku_inventory: DataFrame, lines_fact: DataFrame) -> DataFrame:
     """KPI values outside their valid range: ``(check_name, id, value)``; nulls never offend."""
 

@@ -10,7 +10,7 @@ DataFrames; mart jobs return the table as stored.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -473,6 +473,32 @@ def stockout_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.stockout_episodes(snapshots)
 
 
+def supplier_lead_time_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.supplier_lead_time_trend(_model(spark, source_dir).kpi_supplier_monthly)
+
+
+def open_po_aging(spark: SparkSession, source_dir: str, run_date: date | None = None) -> DataFrame:
+    """Overdue open orders by supplier and age, as of ``run_date`` (default: today in UTC)."""
+    m = _model(spark, source_dir)
+    run_date = run_date or datetime.now(timezone.utc).date()
+    return A.open_po_aging(m.stg("purchase_orders"), m.int_po_line_fulfillment, run_date)
+
+
+def sku_inspection_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.sku_inspection_results(_model(spark, source_dir).fct_quality_inspections)
+
+
+def stockout_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return A.stockout_outlook(
+        m.kpi_sku_inventory,
+        m.stg("skus", ["primary_supplier_id"]),
+        m.stg("suppliers", ["promised_lead_time_days"]),
+        m.stg("purchase_orders", ["status"]),
+        m.int_po_line_fulfillment,
+    )
+
+
 def supplier_spend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.supplier_spend_monthly(_model(spark, source_dir).fct_purchase_order_lines)
 

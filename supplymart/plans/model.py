@@ -151,6 +151,10 @@ class SupplyChainModel:
     def kpi_sku_inventory(self) -> DataFrame:
         return M.kpi_sku_inventory(self.fct_inventory_daily, self.dim_sku)
 
+    def use(self, name: str, stored: DataFrame) -> None:
+        """Take a mart from its stored table from here on, also for the marts built on it."""
+        self.__dict__[name] = stored
+
     def mart(self, name: str) -> DataFrame:
         """A mart or intermediate model by name."""
         if name.startswith("stg_"):
@@ -158,7 +162,7 @@ class SupplyChainModel:
         return getattr(self, name)
 
 
-# The nine marts, in build order.
+# The nine marts, in build order: facts and dimensions before the KPIs made from them.
 MART_NAMES = (
     "dim_supplier",
     "dim_sku",

@@ -30,35 +30,43 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
     return Warehouse(spark, warehouse or new_run_folder(spark, "warehouse"))
 
 
-def run_data_tests(model: SupplyChainModel, stored: dict[str, DataFrame]) -> list[tuple[str, int]]:
+def run_data_tests(model: SupplyChainModel, stored: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
     """Run the declared data tests over the stored marts and the staging views.
 
-    Returns (test, offending rows) for each test that found rows; the four
-    tests are one Spark job over the written marts, not a rebuild.
+    Returns (test, model, offending rows) for each model in which a test found
+    rows; the four tests are one Spark job over the written marts, not a rebuild.
     """
 
     def lookup(name: str) -> DataFrame:
         return stored[name] if name in stored else model.mart(name)
 
-    reports = {
-        "check_not_null": Q.check_not_null(lookup).select(F.sum("offending_rows").alias("n")),
-        "check_unique": Q.check_unique(lookup).select(F.count("*").alias("n")),
-        "check_relationships": Q.check_relationships(lookup).select(F.count("*").alias("n")),
-        "check_kpi_ranges": Q.check_kpi_ranges(
-            lookup("kpi_supplier_scorecard"), lookup("kpi_sku_inventory"), lookup("fct_purchase_order_lines")
-        ).select(F.count("*").alias("n")),
-    }
-    counted = [
-        df.select(F.lit(name).alias("test"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
-        for name, df in reports.items()
+    tested = F.substring_index("test_name", ".", 1)
+    ranged = F.element_at(F.create_map(*[F.lit(x) for pair in Q.RANGE_MARTS.items() for x in pair]), F.col("check_name"))
+    one = F.lit(1).cast("bigint")
+    ranges = Q.check_kpi_ranges(
+        lookup("kpi_supplier_scorecard"), lookup("kpi_sku_inventory"), lookup("fct_purchase_order_lines")
+    )
+    found = [
+        ("check_not_null", Q.check_not_null(lookup), tested, F.col("offending_rows")),
+        ("check_unique", Q.check_unique(lookup), tested, one),
+        ("check_relationships", Q.check_relationships(lookup), tested, one),
+        ("check_kpi_ranges", ranges, ranged, one),
     ]
-    combined = reduce(DataFrame.unionByName, counted)
-    return [(r["test"], r["n"]) for r in combined.collect() if r["n"]]
+    rows = [df.select(F.lit(test).alias("test"), name.alias("model"), n.alias("n")) for test, df, name, n in found]
+    counted = reduce(DataFrame.unionByName, rows).groupBy("test", "model").agg(F.sum("n").alias("n"))
+    return sorted((r["test"], r["model"], r["n"]) for r in counted.collect())
 
 
 def write_marts(model: SupplyChainModel, warehouse: Warehouse, layer: str = "marts") -> dict[str, DataFrame]:
-    """Write the nine marts in full into ``layer`` and return them as stored."""
-    return {name: warehouse.replace(model.mart(name), layer, name) for name in MART_NAMES}
+    """Write the nine marts in full into ``layer`` and return them as stored.
+
+    KPI marts are built from the facts and dimensions just written.
+    """
+    stored = {}
+    for name in MART_NAMES:
+        stored[name] = warehouse.replace(model.mart(name), layer, name)
+        model.use(name, stored[name])
+    return stored
 
 
 def _mart_sizes(spark: SparkSession, stored: dict[str, DataFrame]) -> DataFrame:
@@ -69,23 +77,22 @@ def _mart_sizes(spark: SparkSession, stored: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def build_marts(
-    spark: SparkSession, source_dir: str, warehouse: str | None = None, run_tests: bool = True
-) -> DataFrame:
-    """Build and replace all nine marts from current source rows; report their sizes.
+def build_marts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build all nine marts from current source rows and test them; publish them if every test passes.
 
-    The marts are written as candidates first. The declared data tests fail the
-    build (``DataQualityError``) when any of them finds rows, and the earlier
-    marts then stay as they are.
+    Returns one row per mart: (mart_name, row_count, tests_passed).  The marts
+    are written as candidates first.  When the declared data tests find rows in
+    any mart, the build has failed: none is published and the earlier marts stay
+    as they are.
     """
     wh = _warehouse(spark, warehouse)
     model = SupplyChainModel.from_source_dir(spark, source_dir)
     candidate = write_marts(model, wh, layer="candidate")
-    if run_tests:
-        failures = run_data_tests(model, candidate)
-        if failures:
-            raise Q.DataQualityError("data tests found rows: " + ", ".join(f"{t} ({n})" for t, n in failures))
-    return _mart_sizes(spark, {name: wh.replace(df, "marts", name) for name, df in candidate.items()})
+    failed = {name for _, name, _ in run_data_tests(model, candidate)}.intersection(candidate)
+    if not failed:
+        for name, df in candidate.items():
+            wh.replace(df, "marts", name)
+    return _mart_sizes(spark, candidate).withColumn("tests_passed", ~F.col("mart_name").isin(sorted(failed)))
 
 
 def publish_marts(
@@ -189,7 +196,8 @@ def daily_refresh(
         record("build_marts", "passed", f"{len(candidate)} marts")
         failures = run_data_tests(model, candidate)
         if failures:
-            raise Q.DataQualityError("data tests found rows: " + ", ".join(f"{t} ({n})" for t, n in failures))
+            found = ", ".join(f"{test} in {name} ({n})" for test, name, n in failures)
+            raise Q.DataQualityError(f"data tests found rows: {found}")
         record("data_tests", "passed", ", ".join(DATA_TESTS))
         gates = [
             ("gate_freshness", lambda: Q.gate_freshness(landed, now)),

@@ -69,7 +69,8 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name)
 
-    def _write_buckets(self, rows: DataFrame, table: str, only_present: bool) -> None:
+    def write_buckets(self, rows: DataFrame, table: str, only_present: bool) -> None:
+        """Write rows over a raw table: all of it, or only the buckets that ``rows`` fall in."""
         spec = SPECS[table]
         bucketed = rows.withColumn(BUCKET, self.bucket_of(spec)).hint("rebalance", BUCKET)
         writer = bucketed.write.mode("overwrite").partitionBy(BUCKET)
@@ -85,7 +86,7 @@ class Warehouse:
         """
         for t in TABLES:
             if not self.exists("raw", t.name):
-                self._write_buckets(self.spark.createDataFrame([], t.landed_schema()), t.name, only_present=False)
+                self.write_buckets(self.spark.createDataFrame([], t.landed_schema()), t.name, only_present=False)
         rows = [(t.name, self.path("raw", t.name), ",".join(t.key), len(t.columns) + 1) for t in TABLES]
         return self.spark.createDataFrame(rows, "table_name string, location string, key string, columns int")
 
@@ -109,7 +110,7 @@ class Warehouse:
         spec = SPECS[table]
         first = upsert(None, deliveries, spec)  # validates the batch's columns before any job runs
         if not self.exists("raw", table):
-            self._write_buckets(first, table, only_present=False)
+            self.write_buckets(first, table, only_present=False)
             return None
         keys = deliveries.select(*spec.key)
         touched = sorted(r[0] for r in keys.select(self.bucket_of(spec).alias(BUCKET)).distinct().collect())
@@ -118,7 +119,7 @@ class Warehouse:
             merged = upsert(stored, deliveries, spec)
             # The merge reads the files it replaces: materialise it first.
             checkpoint_root(self.spark)
-            self._write_buckets(merged.checkpoint(eager=True), table, only_present=True)
+            self.write_buckets(merged.checkpoint(eager=True), table, only_present=True)
         return touched
 
     def raw_buckets(self, table: str, buckets: list[int] | None = None) -> DataFrame:

@@ -5,9 +5,6 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
-import pytest
-
-from supplymart.operators.quality import DataQualityError
 from supplymart.plans import refresh
 from supplymart.schemas import SPECS
 
@@ -74,15 +71,20 @@ def _deliver(spark, folder, tables):
 def test_build_reports_clean_marts_and_keeps_them_when_a_later_build_fails(spark, tmp_path, scratch_dir):
     tables = clean_tables()
     sizes = refresh.build_marts(spark, _deliver(spark, tmp_path / "clean", tables), warehouse=scratch_dir)
-    assert {r["mart_name"]: r["row_count"] for r in sizes.collect()} == {
+    sizes = sizes.collect()
+    assert all(r["tests_passed"] for r in sizes)
+    assert {r["mart_name"]: r["row_count"] for r in sizes} == {
         "dim_supplier": 10, "dim_sku": 100, "fct_purchase_order_lines": 100, "fct_shipments": 100,
         "fct_quality_inspections": 100, "fct_inventory_daily": 1000, "kpi_supplier_scorecard": 10,
         "kpi_supplier_monthly": spark.read.parquet(f"{scratch_dir}/marts/kpi_supplier_monthly").count(),
         "kpi_sku_inventory": 100,
     }
     tables["purchase_orders"] = [(p, "S99", *rest) for p, _, *rest in tables["purchase_orders"]]  # no such supplier
-    with pytest.raises(DataQualityError, match="check_relationships"):
-        refresh.build_marts(spark, _deliver(spark, tmp_path / "bad", tables), warehouse=scratch_dir)
+    bad = refresh.build_marts(spark, _deliver(spark, tmp_path / "bad", tables), warehouse=scratch_dir).collect()
+    assert len(bad) == 9
+    assert {r["mart_name"] for r in bad if not r["tests_passed"]} == {
+        "fct_purchase_order_lines", "fct_shipments", "kpi_supplier_monthly"
+    }
     assert spark.read.parquet(f"{scratch_dir}/marts/fct_shipments").where("supplier_id = 'S99'").count() == 0
 
 
