@@ -7,7 +7,7 @@ import io
 from datetime import date
 
 from supplymart.operators import analytics as A
-from supplymart.operators import audits, intermediate, quality
+from supplymart.operators import audits, intermediate, marts, quality
 
 
 def rows(df, *order):
@@ -98,3 +98,20 @@ def test_data_tests_find_planted_faults(spark):
     assert rows(quality.check_unique(lambda name: model, [("m", ("k",))]), "key") == [("m.k", "A", 2)]
     one_scan = quality.check_not_null(lambda name: model, [("m", "k"), ("m", "v")])
     assert _plan(one_scan).count("Scan") == 1
+
+
+def test_monthly_rows_with_a_missing_part_keep_the_other(spark):
+    shipments = spark.createDataFrame(
+        [("A", None, True, 3), (None, date(2025, 1, 9), True, 3), ("A", date(2025, 1, 9), True, 3)],
+        "supplier_id string, received_date date, is_on_time boolean, lead_time_days int",
+    )
+    lines = spark.createDataFrame([], "supplier_id string, received_date date, received_qty long, ordered_qty int")
+    inspections = spark.createDataFrame(
+        [("A", None, 0, 5)], "supplier_id string, inspection_date date, defect_qty int, inspected_qty int"
+    )
+    monthly = marts.kpi_supplier_monthly(shipments, lines, inspections)
+    assert rows(monthly, "supplier_id", "month") == [
+        (None, None, date(2025, 1, 1), None, None, None, None, None),
+        (None, "A", None, None, None, None, None, None),
+        ("A|2025-01-01", "A", date(2025, 1, 1), 1, 1.0, 3.0, None, None),
+    ]
