@@ -11,7 +11,9 @@ import base64
 import hashlib
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,7 +33,10 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _HEX_ANY = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{2}){32,}(?![0-9A-Za-z])")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n(?!-----)[A-Za-z0-9+/_-]+)*={0,2}")
+_LINE = re.compile(r"[^\r\n=]+")
+_OPENSSH = b"openssh-key-v1\0"
+_OPENSSH_64 = base64.b64encode(_OPENSSH).decode()
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_.-])ey[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
 
 
@@ -66,7 +71,7 @@ def is_key(data: bytes | None) -> bool:
     """Whether the bytes are a private or public key: nested DER whose lengths all fit, or an OpenSSH key."""
     if not data or len(data) < 24:
         return False
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(_OPENSSH):
         return True
     outer = _elements(data)
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
@@ -81,6 +86,46 @@ def is_key(data: bytes | None) -> bool:
     return tags == [0x30, 0x03] and bool(_elements(parts[0][1]))
 
 
+def _key_size(data: bytes) -> int:
+    """How many bytes the key at the start of `data` takes by its own lengths; more than there are if it is cut off."""
+    if not data.startswith(_OPENSSH):
+        if len(data) < 2 or data[0] != 0x30:
+            return 0
+        more = data[1] & 0x7F if data[1] & 0x80 else 0
+        return 2 + more + (int.from_bytes(data[2 : 2 + more], "big") if more else data[1])
+    at = len(_OPENSSH)
+    for _ in range(3):  # cipher, key derivation and its options
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    keys, at = int.from_bytes(data[at : at + 4], "big"), at + 4
+    while keys >= 0 and at < len(data):  # the public keys and the private part
+        keys, at = keys - 1, at + 4 + int.from_bytes(data[at : at + 4], "big")
+    return at
+
+
+def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every key in base64.
+
+    A key may begin on any line of a candidate and ends where its own lengths say, so lines of other text
+    before and after it do no harm.
+    """
+    for m in _BASE64.finditer(text):
+        runs = [r.span() for r in _LINE.finditer(text, *m.span())]
+        plain = "".join([text[a:b] for a, b in runs])
+        offsets = [0, *accumulate(b - a for a, b in runs)]
+        done = 0
+        for (start, _), at in zip(runs, offsets, strict=False):
+            if at < done or plain[at] not in "Mb":  # the first letter of a DER sequence and of an OpenSSH key
+                continue
+            openssh = plain.startswith(_OPENSSH_64, at)
+            size = _key_size(_decode64(plain[at : at + (len(plain) - at) // 4 * 4 if openssh else at + 8]) or b"")
+            stop = at + -(-size * 4 // 3)
+            if size and (stop <= len(plain) or openssh) and is_key(_decode64(plain[at:stop])):
+                done = min(stop, len(plain))
+                line = bisect_left(offsets, done) - 1
+                end = runs[line][0] + done - offsets[line]
+                yield start, m.end() if done == len(plain) else end
+
+
 def is_signed_token(text: str) -> bool:
     """Whether a dotted word is a signed token: its first part is a JSON object that names an algorithm."""
     header = _decode64(text.split(".")[0])
@@ -96,7 +141,7 @@ def find_secrets(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("access", *m.span()) for m in _ACCESS.finditer(text))
     yield from (("hex", *m.span()) for m in _HEX.finditer(text))
     yield from (("key", *m.span()) for m in _HEX_ANY.finditer(text) if is_key(bytes.fromhex(m[0])))
-    yield from (("key", *m.span()) for m in _BASE64.finditer(text) if is_key(_decode64(m[0])))
+    yield from (("key", *span) for span in _base64_keys(text))
     yield from (("jwt", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[0]))
 
 
