@@ -38,7 +38,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts as token ids and decode them again; the digests prove the round trip."""
+    """Encode the texts as `token_ids` and decode them again; the digests prove the round trip."""
     return encode_round_trip(docs)
 
 

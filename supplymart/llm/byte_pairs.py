@@ -175,27 +175,33 @@ def default_ranks() -> str:
 
 
 def encode_round_trip(docs: DataFrame, text: str | Column = "text", ranks: str | None = None) -> DataFrame:
-    """Encode every text, decode the ids again, and give digests of both.
+    """Encode every text, decode the ids again, and give the ids with digests of both.
 
-    Returns `doc_id`, `n_tokens`, `ids_sha256` (of the ids as little-endian 32-bit integers) and
+    Returns `doc_id`, `token_ids` (little-endian 32-bit integers), `n_tokens`, `ids_sha256` (of `token_ids`) and
     `decoded_sha256` (of the decoded bytes, which equal the text's). A null text counts as empty, and an
     empty text has no tokens. Rows stay one to one, repeated ones too.
     """
     path = ranks or default_ranks()
 
-    @arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
-    def digests(texts: pa.Array) -> pa.Array:
-        own, rows = encoder(path), []
+    @arrow_udf("struct<token_ids: binary, decoded_sha256: string>")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        own, found, digests = encoder(path), [], []
         for ids in _encoded(texts, path):
-            decoded = own.decode(np.frombuffer(ids, "<u4").tolist())
-            rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
-        columns = list(zip(*rows, strict=True)) or [[], [], []]
-        names = ["n_tokens", "ids_sha256", "decoded_sha256"]
-        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()))], names)
+            found.append(ids)
+            digests.append(hashlib.sha256(own.decode(np.frombuffer(ids, "<u4").tolist())).hexdigest())
+        return pa.StructArray.from_arrays(
+            [pa.array(found, pa.binary()), pa.array(digests, pa.string())], ["token_ids", "decoded_sha256"]
+        )
 
-    return docs.select("doc_id", digests(F.coalesce(text, F.lit(""))).alias("d")).select("doc_id", "d.*")
+    return docs.select("doc_id", round_trip(F.coalesce(text, F.lit(""))).alias("d")).select(
+        "doc_id",
+        "d.token_ids",
+        (F.octet_length("d.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("d.token_ids", 256).alias("ids_sha256"),
+        "d.decoded_sha256",
+    )
 
 
 def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Round trip of every document of the `documents` table through the encoder."""
-    return encode_round_trip(table(spark, sf_dir, "documents"))
+    """Digests of the round trip of every document of the `documents` table through the encoder."""
+    return encode_round_trip(table(spark, sf_dir, "documents")).drop("token_ids")
