@@ -4,14 +4,16 @@ A text becomes the sequence of its five-word shingles, each labelled with its oc
 that a repeated shingle counts as often as it stands there. One sketch takes the smallest labelled
 shingles under a random order and keeps them *in text order*: two texts agree on it if they share the
 same passages in the same order, which follows their edit similarity. Texts that agree on any of
-several sketches are compared by alignment of their whole shingle sequences.
+several sketches are compared by alignment of their whole shingle sequences, in passes that go on until one
+joins no more texts.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ SKETCH_SHINGLES = 5
 #: Neighbour orders within a group of texts that agree on a sketch: how far apart the further
 #: sketches lie by which the group is sorted.
 STRIDES = (1, -1, 7, 11, 13)
+#: Orders in each later pass over the groups that still hold texts without a chain of links between them.
+LATER_ORDERS = 4
 
 _MULTIPLIERS = mix(np.arange(1, 4097, dtype=np.uint64)) | np.uint64(1)
 
@@ -120,16 +124,16 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _neighbour_batches(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows with the same key that are up to `reach` rows apart, in rows sorted by it."""
+    """Pairs of rows with the same key and different components that are up to `reach` rows apart, in rows sorted by key."""
     last = None
     for batch in batches:
         if not len(batch):
             continue
         if last is not None:
             batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-        key, node, size = (batch[c].to_numpy() for c in ("key", "node", "size"))
+        key, node, size, component = (batch[c].to_numpy() for c in ("key", "node", "size", "component"))
         for gap in range(1, reach + 1):
-            (k,) = np.nonzero(key[gap:] == key[:-gap])
+            (k,) = np.nonzero((key[gap:] == key[:-gap]) & (component[gap:] != component[:-gap]))
             k = k[np.minimum(size[k], size[k + gap]) >= SIMILARITY * np.maximum(size[k], size[k + gap])]
             a, b = node[k], node[k + gap]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
@@ -148,61 +152,94 @@ def text_node(text: str) -> Column:
     return F.when(F.col(text).isNotNull(), F.xxhash64(text))
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs of texts to compare.
-
-    Texts that agree on a sketch form a group. Comparing all pairs of a group would grow with the
-    square of its size; instead the group is sorted by further sketches, which places its most
-    similar texts side by side, and each text is compared with its neighbour in several such orders.
-    The sort ranges over key and order together, so a large group spreads over many tasks.
-    """
+def _sketch_groups(sketches: DataFrame) -> DataFrame:
+    """Texts that share a sketch, with further sketches to sort each group by."""
     at = lambda step: F.col("keys")[F.pmod(F.col("pos") + F.lit(step), F.lit(SKETCHES))]
     near = lambda stride: F.struct(*(at(stride * k).alias(f"k{k}") for k in (1, 2, 3)))
     rows = sketches.select("node", F.posexplode("keys").alias("pos", "key"))
     shared = rows.groupBy("key").count().where("count > 1").select("key")
     # Only rows that share a sketch are joined with the other sketches of their text again.
-    members = stored(
+    return (
         rows.join(shared.hint("merge"), "key", "left_semi")
         .join(sketches.hint("merge"), "node")
-        .select("key", "node", "size", *(near(s).alias(f"order{k}") for k, s in enumerate(STRIDES))),
-        "sketch-groups",
+        .select("key", "node", "size", *(near(s).alias(f"order{k}") for k, s in enumerate(STRIDES)))
+    )
+
+
+def _neighbours(members: DataFrame, orders: list[Column], reaches: list[int]) -> DataFrame:
+    """Pairs of texts to compare: neighbours of different components in groups that share a sketch.
+
+    Comparing all pairs of a group would grow with the square of its size; instead the group is sorted by
+    further sketches, which places its most similar texts side by side, in several such orders. The sort
+    ranges over key and order together, so a large group spreads over many tasks.
+    """
+    ranked = [
+        members.select("key", order.alias("order"), "node", "size", "component")
+        .repartitionByRange("key", "order", "node")
+        .sortWithinPartitions("key", "order", "node")
+        .select("key", "node", "size", "component")
+        .mapInArrow(partial(_neighbour_batches, reach=reach), "a long, b long")
+        for order, reach in zip(orders, reaches, strict=True)
+    ]
+    return reduce(DataFrame.unionByName, ranked).distinct()
+
+
+def _later_orders(turn: int) -> list[Column]:
+    """Orders of a later pass: each by three of the further sketches, hashed anew."""
+    rng, places = Random(turn), [f"order{k}.k{i}" for k in range(len(STRIDES)) for i in (1, 2, 3)]
+    return [
+        F.struct(*(F.xxhash64(c, F.lit(turn)).alias(f"k{i}") for i, c in enumerate(rng.sample(places, 3))))
+        for _ in range(LATER_ORDERS)
+    ]
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs whose texts have a similarity of `least` or more."""
+    return (
+        pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+        .mapInArrow(partial(_alike_batches, least=least), "a long, b long")
     )
-    pairs = None
-    for k in range(len(STRIDES)):
-        ranked = (
-            members.select("key", f"order{k}", "node", "size")
-            .repartitionByRange("key", f"order{k}", "node")
-            .sortWithinPartitions("key", f"order{k}", "node")
-            .select("key", "node", "size")
-            .mapInArrow(partial(_neighbour_batches, reach=1 if k else 2), "a long, b long")
-        )
-        pairs = ranked if pairs is None else pairs.unionByName(ranked)
-    return pairs.distinct()
 
 
 def similar_texts(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Links between different texts of similarity `least` or more, from columns `node` and `text`."""
+    """Component of each text linked to another: `node` and `component`, from columns `node` and `text`.
+
+    Different texts of similarity `least` or more are linked. After the first pass only those groups are
+    looked at that still span several components, in new orders, until a pass joins none of them.
+    """
     sketches = stored(
         texts.where("text is not null")
         .mapInArrow(_sketch_batches, "node long, size int, keys array<long>")
         .dropDuplicates(["node"]),
         "sketches",
     )
-    pairs = stored(_candidates(sketches), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    members = stored(_sketch_groups(sketches), "sketch-groups")
+    orders, reaches = [F.col(f"order{k}") for k in range(len(STRIDES))], [2] + [1] * (len(STRIDES) - 1)
+    pairs = stored(_neighbours(members.withColumn("component", F.col("node")), orders, reaches), "pairs")
+    wanted = members.select("node").distinct()
     compared = stored(texts.join(wanted.hint("merge"), "node", "left_semi").dropDuplicates(["node"]), "compared-texts")
-    return (
-        pairs.join(compared.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(compared.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(partial(_alike_batches, least=least), "a long, b long")
-    )
+    groups, done, turn = connected_components(_alike(pairs, compared, least)), pairs, 0
+    while True:
+        turn += 1
+        placed = members.drop("component").join(groups, "node", "left")
+        placed = stored(placed.withColumn("component", F.coalesce("component", "node")), "placed")
+        spread = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        members = stored(placed.join(spread.where("low < high").select("key").hint("merge"), "key", "left_semi"), "open-groups")
+        pairs = _neighbours(members, _later_orders(turn), [1] * LATER_ORDERS)
+        pairs = stored(pairs.join(done, ["a", "b"], "left_anti"), "pairs")
+        links = stored(_alike(pairs, compared, least), "later-links")
+        if links.isEmpty():
+            return groups
+        done = done.unionByName(pairs)
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
 
 
 def _text_groups(docs: DataFrame, id_column: str, text_column: str, least: float) -> tuple[DataFrame, DataFrame]:
     """Id and text number of each row; and for each text its group, with the id and text that lead it."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rows = rows.withColumn("node", text_node("text"))
-    groups = connected_components(similar_texts(rows.select("node", "text"), least))
+    groups = similar_texts(rows.select("node", "text"), least)
     ids = stored(rows.select("id", "node"), "ids")
     # One row for each text before the joins: copies of a text may be a large share of all rows.
     texts = ids.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))

@@ -1,9 +1,13 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from supplymart.llm.components import connected_components
 from supplymart.llm.near_duplicates import (
+    SKETCHES,
+    STRIDES,
     aligned_similarity,
     drop_near_duplicates,
     labelled_shingles,
@@ -49,6 +53,15 @@ def test_a_chain_of_links_is_one_group_and_order_matters(documents, prose):
     assert [r.group_id for r in found if r.doc_id == 9] == [9]
 
 
+def test_many_texts_alike_only_to_one_are_joined_over_several_passes(documents, prose):
+    rng, base = random.Random(2), prose(7, 110)
+    # More copies than the neighbours that the first pass compares a text with.
+    copies = [_edited(base, *rng.sample(range(5, 105), 2)) for _ in range(500)]
+    found = near_duplicates(documents(base, *dict.fromkeys(copies))).collect()
+    first_pass = SKETCHES * 2 * (len(STRIDES) + 1)
+    assert sum(r.group_id == 0 for r in found) > first_pass + 50
+
+
 def test_odd_rows(spark, documents):
     docs = documents((4, None), (3, None), (2, ""), (1, ""), (None, "one two"), (7, "one two"), (7, "one two"))
     docs = docs.withColumn("node", F.lit("x")).withColumn("group_id", F.lit(5)).withColumn("key", F.lit(None))
