@@ -4,16 +4,16 @@ A text becomes the sequence of its five-word shingles, each labelled with its oc
 that a repeated shingle counts as often as it stands there. One sketch takes the smallest labelled
 shingles under a random order and keeps them *in text order*: two texts agree on it if they share the
 same passages in the same order, which follows their edit similarity. Texts that agree on any of
-several sketches are compared by alignment of their whole shingle sequences, in passes that go on until one
-joins no more texts.
+several sketches are compared by alignment of their whole shingle sequences. Within a group that shares a
+sketch every text is compared with the group's most central one, so the work grows with the group and not
+with its square.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import partial, reduce
-from random import Random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +31,8 @@ SIMILARITY = 0.8
 #: 1 - (1 - 0.8**5)**32 = 0.999997.
 SKETCHES = 32
 SKETCH_SHINGLES = 5
-#: Neighbour orders within a group of texts that agree on a sketch: how far apart the further
-#: sketches lie by which the group is sorted.
-STRIDES = (1, -1, 7, 11, 13)
-#: Orders in each later pass over the groups that still hold texts without a chain of links between them.
-LATER_ORDERS = 4
+#: Further sketches by which a later pass divides the groups that still hold unjoined texts.
+DIVIDING_SKETCHES = 8
 
 _MULTIPLIERS = mix(np.arange(1, 4097, dtype=np.uint64)) | np.uint64(1)
 
@@ -55,12 +52,23 @@ def labelled_shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarra
     return mix(shingles + occurrence * np.uint64(0x9E3779B97F4A7C15))
 
 
+def _in_order(chosen: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """One hash for each row of shingles, which depends on their order and on the row's seed."""
+    for k in range(chosen.shape[1]):
+        seeds = mix(seeds * np.uint64(31) + chosen[:, k])
+    return seeds
+
+
 def order_minhash(shingles: np.ndarray, sketches: int = SKETCHES, length: int = SKETCH_SHINGLES) -> np.ndarray:
-    """One hash for each sketch: of its `length` smallest labelled shingles, in text order."""
+    """One hash for each sketch: of its `length` smallest labelled shingles, in text order.
+
+    A text that is hardly longer than a sketch has little to choose from. So that it can agree with a text
+    of one shingle less, some of its sketches leave out one shingle each, every shingle in turn.
+    """
     bits = np.uint64(len(shingles).bit_length())
     places = (np.uint64(1) << bits) - np.uint64(1)
     out = np.arange(sketches, dtype=np.uint64)
-    length = min(length, len(shingles))
+    taken = min(length, len(shingles))
     step = max(1, (1 << 21) // len(shingles))
     for at in range(0, sketches, step):
         values = shingles * _MULTIPLIERS[at : min(at + step, sketches), None]
@@ -68,10 +76,15 @@ def order_minhash(shingles: np.ndarray, sketches: int = SKETCHES, length: int =
         values *= np.uint64(0xBF58476D1CE4E5B9)
         # The low bits carry the place, so the smallest values name their shingles.
         values = values & ~places | np.arange(len(shingles), dtype=np.uint64)
-        chosen = np.partition(values, length - 1, axis=1)[:, :length] & places
+        chosen = np.partition(values, taken - 1, axis=1)[:, :taken] & places
         chosen.sort(axis=1)
-        for k in range(length):
-            out[at : at + step] = mix(out[at : at + step] * np.uint64(31) + shingles[chosen[:, k].astype(np.int64)])
+        out[at : at + step] = _in_order(shingles[chosen.astype(np.int64)], out[at : at + step])
+    if len(shingles) in (length, length + 1):
+        without_one = np.array([np.delete(shingles, k) for k in range(len(shingles))])
+        # The two lengths use sketches at different ends, where the shorter text has all its shingles.
+        at = 0 if len(shingles) > length else sketches - length
+        slots = np.arange(at, at + len(shingles))
+        out[slots] = _in_order(without_one, slots.astype(np.uint64))
     return out
 
 
@@ -123,23 +136,6 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _neighbour_batches(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows with the same key and different components that are up to `reach` rows apart, in rows sorted by key."""
-    last = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        if last is not None:
-            batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-        key, node, size, component = (batch[c].to_numpy() for c in ("key", "node", "size", "component"))
-        for gap in range(1, reach + 1):
-            (k,) = np.nonzero((key[gap:] == key[:-gap]) & (component[gap:] != component[:-gap]))
-            k = k[np.minimum(size[k], size[k + gap]) >= SIMILARITY * np.maximum(size[k], size[k + gap])]
-            a, b = node[k], node[k + gap]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-        last = batch.slice(max(0, len(batch) - reach))
-
-
 def _alike_batches(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     for batch in chunks(chunks(batches, "text_a"), "text_b"):
         pairs = zip(_sequences(batch["text_a"]), _sequences(batch["text_b"]), strict=True)
@@ -152,45 +148,39 @@ def text_node(text: str) -> Column:
     return F.when(F.col(text).isNotNull(), F.xxhash64(text))
 
 
-def _sketch_groups(sketches: DataFrame) -> DataFrame:
-    """Texts that share a sketch, with further sketches to sort each group by."""
-    at = lambda step: F.col("keys")[F.pmod(F.col("pos") + F.lit(step), F.lit(SKETCHES))]
-    near = lambda stride: F.struct(*(at(stride * k).alias(f"k{k}") for k in (1, 2, 3)))
-    rows = sketches.select("node", F.posexplode("keys").alias("pos", "key"))
-    shared = rows.groupBy("key").count().where("count > 1").select("key")
-    # Only rows that share a sketch are joined with the other sketches of their text again.
-    return (
-        rows.join(shared.hint("merge"), "key", "left_semi")
-        .join(sketches.hint("merge"), "node")
-        .select("key", "node", "size", *(near(s).alias(f"order{k}") for k, s in enumerate(STRIDES)))
-    )
+def _shared(rows: DataFrame) -> DataFrame:
+    """The rows whose `key` occurs more than once, with `others`: how many further rows have it."""
+    counts = rows.groupBy("key").agg((F.count("*") - 1).alias("others"))
+    return rows.join(stored(counts.where("others > 0"), "shared-keys"), "key")
 
 
-def _neighbours(members: DataFrame, orders: list[Column], reaches: list[int]) -> DataFrame:
-    """Pairs of texts to compare: neighbours of different components in groups that share a sketch.
+def _with_leads(members: DataFrame) -> DataFrame:
+    """Pairs to compare: each text with the most central text of its group, unless they are joined already.
 
-    Comparing all pairs of a group would grow with the square of its size; instead the group is sorted by
-    further sketches, which places its most similar texts side by side, in several such orders. The sort
-    ranges over key and order together, so a large group spreads over many tasks.
+    A text is the more central the more often others share its sketches. In a group of edited copies that is
+    the text which the most copies are similar to, mostly the one they were made from.
     """
-    ranked = [
-        members.select("key", order.alias("order"), "node", "size", "component")
-        .repartitionByRange("key", "order", "node")
-        .sortWithinPartitions("key", "order", "node")
-        .select("key", "node", "size", "component")
-        .mapInArrow(partial(_neighbour_batches, reach=reach), "a long, b long")
-        for order, reach in zip(orders, reaches, strict=True)
-    ]
-    return reduce(DataFrame.unionByName, ranked).distinct()
-
-
-def _later_orders(turn: int) -> list[Column]:
-    """Orders of a later pass: each by three of the further sketches, hashed anew."""
-    rng, places = Random(turn), [f"order{k}.k{i}" for k in range(len(STRIDES)) for i in (1, 2, 3)]
-    return [
-        F.struct(*(F.xxhash64(c, F.lit(turn)).alias(f"k{i}") for i, c in enumerate(rng.sample(places, 3))))
-        for _ in range(LATER_ORDERS)
-    ]
+    lead = F.max(F.struct("central", "node", "size", "component")).alias("lead")
+    leads = stored(members.groupBy("key").agg(lead), "leads")
+    a, b = F.col("size"), F.col("lead.size")
+    return (
+        members.join(leads, "key")
+        .where(F.col("component") != F.col("lead.component"))
+        .where(F.least(a, b) >= SIMILARITY * F.greatest(a, b))
+        .select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b"))
+        .distinct()
+    )
+
+
+def _divided(members: DataFrame, sketches: DataFrame, turn: int) -> DataFrame:
+    """The groups that span several components, each divided by some of the further sketches of its texts."""
+    spread = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = members.join(stored(spread.where("low < high").select("key"), "open-keys"), "key")
+    steps = F.sequence(F.lit(turn * DIVIDING_SKETCHES + 1), F.lit(min((turn + 1) * DIVIDING_SKETCHES, SKETCHES - 1)))
+    further = F.transform(steps, lambda step: F.col("keys")[F.pmod(F.col("pos") + step, F.lit(SKETCHES))])
+    rows = rows.join(sketches.select("node", "keys"), "node").withColumn("further", F.explode(further))
+    columns = ["node", "size", "central", "component"]
+    return _shared(rows.select(F.xxhash64("key", "further").alias("key"), *columns)).drop("others")
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -206,33 +196,28 @@ def similar_texts(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Component of each text linked to another: `node` and `component`, from columns `node` and `text`.
 
     Different texts of similarity `least` or more are linked. After the first pass only those groups are
-    looked at that still span several components, in new orders, until a pass joins none of them.
+    looked at that still span several components. They are divided by further sketches, which gives their
+    parts leads of their own, until a pass finds no link or every sketch has been used.
     """
-    sketches = stored(
-        texts.where("text is not null")
-        .mapInArrow(_sketch_batches, "node long, size int, keys array<long>")
-        .dropDuplicates(["node"]),
-        "sketches",
-    )
-    members = stored(_sketch_groups(sketches), "sketch-groups")
-    orders, reaches = [F.col(f"order{k}") for k in range(len(STRIDES))], [2] + [1] * (len(STRIDES) - 1)
-    pairs = stored(_neighbours(members.withColumn("component", F.col("node")), orders, reaches), "pairs")
-    wanted = members.select("node").distinct()
-    compared = stored(texts.join(wanted.hint("merge"), "node", "left_semi").dropDuplicates(["node"]), "compared-texts")
-    groups, done, turn = connected_components(_alike(pairs, compared, least)), pairs, 0
-    while True:
-        turn += 1
-        placed = members.drop("component").join(groups, "node", "left")
-        placed = stored(placed.withColumn("component", F.coalesce("component", "node")), "placed")
-        spread = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = stored(placed.join(spread.where("low < high").select("key").hint("merge"), "key", "left_semi"), "open-groups")
-        pairs = _neighbours(members, _later_orders(turn), [1] * LATER_ORDERS)
-        pairs = stored(pairs.join(done, ["a", "b"], "left_anti"), "pairs")
-        links = stored(_alike(pairs, compared, least), "later-links")
-        if links.isEmpty():
-            return groups
-        done = done.unionByName(pairs)
-        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+    texts = texts.where("text is not null")
+    sketches = texts.mapInArrow(_sketch_batches, "node long, size int, keys array<long>").dropDuplicates(["node"])
+    sketches = stored(sketches, "sketches")
+    shared = stored(_shared(sketches.select("node", "size", F.posexplode("keys").alias("pos", "key"))), "shared")
+    central = shared.groupBy("node").agg(F.sum("others").alias("central"))
+    members = stored(shared.drop("others").join(central, "node"), "members")
+    # One row for each text before the join: copies of a text may be a large share of all rows.
+    compared = texts.dropDuplicates(["node"]).join(central.select("node"), "node", "left_semi")
+    compared = stored(compared, "compared-texts")
+    found = stored(_alike(_with_leads(members.withColumn("component", F.col("node"))), compared, least), "alike")
+    groups = connected_components(found)
+    for turn in range(-(-(SKETCHES - 1) // DIVIDING_SKETCHES)):
+        placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        parts = stored(_divided(stored(placed, "placed"), sketches, turn), "divided")
+        found = stored(_alike(_with_leads(parts), compared, least), "alike")
+        if found.isEmpty():
+            break
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
+    return groups
 
 
 def _text_groups(docs: DataFrame, id_column: str, text_column: str, least: float) -> tuple[DataFrame, DataFrame]:

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 
 from supplymart.llm.components import connected_components
 from supplymart.llm.near_duplicates import (
-    SKETCHES,
-    STRIDES,
     aligned_similarity,
     drop_near_duplicates,
     labelled_shingles,
@@ -53,13 +51,41 @@ def test_a_chain_of_links_is_one_group_and_order_matters(documents, prose):
     assert [r.group_id for r in found if r.doc_id == 9] == [9]
 
 
-def test_many_texts_alike_only_to_one_are_joined_over_several_passes(documents, prose):
+def _brute_force_groups(texts):
+    """Smallest member of each text's group, over all pairs of texts with five or more words."""
+    shingles = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.lower().split() for t in texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            shared = len(shingles[a] & shingles[b])
+            if group[a] != group[b] and shared >= 0.8 * (len(shingles[a]) + len(shingles[b]) - shared):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
+def test_large_groups_of_edited_and_drifting_copies_stay_whole(documents, prose):
     rng, base = random.Random(2), prose(7, 110)
-    # More copies than the neighbours that the first pass compares a text with.
-    copies = [_edited(base, *rng.sample(range(5, 105), 2)) for _ in range(500)]
-    found = near_duplicates(documents(base, *dict.fromkeys(copies))).collect()
-    first_pass = SKETCHES * 2 * (len(STRIDES) + 1)
-    assert sum(r.group_id == 0 for r in found) > first_pass + 50
+    copies = [_edited(base, *rng.sample(range(5, 105), rng.randint(1, 4))) for _ in range(300)]
+    drifting = [prose(8, 150)]
+    while len(drifting) < 300:  # each text is an edit of an earlier one, ever further from the first
+        words = rng.choice(drifting[-40:]).split()
+        for _ in range(3):
+            words[rng.randrange(150)] = f"new{rng.random()}"
+        drifting.append(" ".join(words))
+    texts = list(dict.fromkeys([base, *copies, *drifting]))
+    expected = _brute_force_groups(texts)
+    found = {r.doc_id: r.group_id for r in near_duplicates(documents(*texts)).collect()}
+    joined = len(texts) - len(set(expected))
+    assert joined > 400 and len(texts) - len(set(found.values())) >= 0.98 * joined
+    assert all(expected[g] == expected[k] for k, g in found.items())  # and no two groups are mixed up
+
+
+def test_short_texts_with_one_word_more_are_found(documents):
+    words = "a b c d e f g h i j k".split()
+    texts = [" ".join(words[:n]) for n in (8, 9, 10)] + [" ".join(words[-8:]), " ".join(words[-9:])]
+    found = {r.doc_id: r.group_id for r in near_duplicates(documents(*texts)).collect()}
+    assert found == dict(enumerate(_brute_force_groups(texts)))
 
 
 def test_odd_rows(spark, documents):
