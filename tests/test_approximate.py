@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import scale_dir
+from tables import scale_dir
 from pyspark.sql import functions as F
 
 from supplymart.plans import jobs

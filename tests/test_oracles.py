@@ -10,7 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
-from conftest import assert_same_multiset, assert_same_rows, duckdb_query, scale_dir
+from tables import assert_same_multiset, assert_same_rows, duckdb_query, scale_dir
 
 from supplymart.plans import jobs, refresh
 

@@ -6,7 +6,7 @@ import contextlib
 import io
 
 import pytest
-from conftest import scale_dir
+from tables import scale_dir
 
 from supplymart.plans import jobs
 from supplymart.plans.model import MART_NAMES, SupplyChainModel

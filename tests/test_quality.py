@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from conftest import scale_dir
+from tables import scale_dir
 
 from supplymart.operators import quality as Q
 from supplymart.plans import refresh

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from conftest import scale_dir
+from tables import scale_dir
 
 from supplymart.operators.current import latest_rows
 from supplymart.plans.warehouse import Warehouse
