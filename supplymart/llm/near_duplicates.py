@@ -31,9 +31,6 @@ SIMILARITY = 0.8
 #: 1 - (1 - 0.8**5)**32 = 0.999997.
 SKETCHES = 32
 SKETCH_SHINGLES = 5
-#: Further sketches by which a later pass divides the groups that still hold unjoined texts.
-DIVIDING_SKETCHES = 8
-
 _MULTIPLIERS = mix(np.arange(1, 4097, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -172,15 +169,13 @@ def _with_leads(members: DataFrame) -> DataFrame:
     )
 
 
-def _divided(members: DataFrame, sketches: DataFrame, turn: int) -> DataFrame:
-    """The groups that span several components, each divided by some of the further sketches of its texts."""
+def _still_apart(members: DataFrame, sketches: DataFrame, turn: int) -> DataFrame:
+    """The texts of groups that span several components, in new groups that share two sketches at once."""
     spread = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rows = members.join(stored(spread.where("low < high").select("key"), "open-keys"), "key")
-    steps = F.sequence(F.lit(turn * DIVIDING_SKETCHES + 1), F.lit(min((turn + 1) * DIVIDING_SKETCHES, SKETCHES - 1)))
-    further = F.transform(steps, lambda step: F.col("keys")[F.pmod(F.col("pos") + step, F.lit(SKETCHES))])
-    rows = rows.join(sketches.select("node", "keys"), "node").withColumn("further", F.explode(further))
-    columns = ["node", "size", "central", "component"]
-    return _shared(rows.select(F.xxhash64("key", "further").alias("key"), *columns)).drop("others")
+    apart = members.join(stored(spread.where("low < high").select("key"), "open-keys"), "key")
+    texts = apart.select("node", "size", "central", "component").distinct().join(sketches.select("node", "keys"), "node")
+    both = F.transform("keys", lambda key, at: F.xxhash64(at, key, F.col("keys")[F.pmod(at + 1 + turn, F.lit(SKETCHES))]))
+    return _shared(texts.select("node", "size", "central", "component", F.explode(both).alias("key"))).drop("others")
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -196,8 +191,8 @@ def similar_texts(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Component of each text linked to another: `node` and `component`, from columns `node` and `text`.
 
     Different texts of similarity `least` or more are linked. After the first pass only those groups are
-    looked at that still span several components. They are divided by further sketches, which gives their
-    parts leads of their own, until a pass finds no link or every sketch has been used.
+    looked at that still span several components. Their texts are grouped anew by pairs of sketches, which
+    gives closer groups with leads of their own, until a pass finds no link or every pairing has been used.
     """
     texts = texts.where("text is not null")
     sketches = texts.mapInArrow(_sketch_batches, "node long, size int, keys array<long>").dropDuplicates(["node"])
@@ -210,10 +205,10 @@ def similar_texts(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     compared = stored(compared, "compared-texts")
     found = stored(_alike(_with_leads(members.withColumn("component", F.col("node"))), compared, least), "alike")
     groups = connected_components(found)
-    for turn in range(-(-(SKETCHES - 1) // DIVIDING_SKETCHES)):
+    for turn in range(SKETCHES - 1):
         placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        parts = stored(_divided(stored(placed, "placed"), sketches, turn), "divided")
-        found = stored(_alike(_with_leads(parts), compared, least), "alike")
+        closer = stored(_still_apart(stored(placed, "placed"), sketches, turn), "closer-groups")
+        found = stored(_alike(_with_leads(closer), compared, least), "alike")
         if found.isEmpty():
             break
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
