@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from supplymart.schemas import LANDED_AT, TableSpec
 
@@ -66,17 +67,8 @@ def supplied_flag(column: str) -> str:
     return SUPPLIED_PREFIX + column
 
 
-def upsert(current: DataFrame | None, batch: DataFrame, spec: TableSpec, stamp: str = LANDED_AT) -> DataFrame:
-    """Merge a batch of deliveries into the current rows of a keyed table.
-
-    Deliveries may carry any subset of the table's columns that includes the
-    key.  Per key and column, the value comes from the latest delivery that
-    supplies that column: omitted columns keep their stored value on update and
-    are null on insert, an explicit null overwrites, and ``_landed_at`` is the
-    latest stamp of the key.  A batch column can be marked as supplied per row
-    with ``supplied_flag(column)``; otherwise every batch column is supplied.
-    An unknown column is an error.
-    """
+def check_columns(batch: DataFrame, spec: TableSpec, stamp: str = LANDED_AT) -> None:
+    """Fail on a column that the table doesn't have, and on a missing key column or stamp."""
     known = set(spec.column_names) | {stamp}
     unknown = [c for c in batch.columns if c not in known and not c.startswith(SUPPLIED_PREFIX)]
     if unknown:
@@ -87,41 +79,90 @@ def upsert(current: DataFrame | None, batch: DataFrame, spec: TableSpec, stamp:
     if stamp not in batch.columns:
         raise ValueError(f"delivery of {spec.name} lacks the landing stamp {stamp}")
 
-    def normalise(df: DataFrame, arrival: Column) -> DataFrame:
-        cols: list[Column] = []
-        for c, t in spec.columns:
-            if c in df.columns:
-                cols.append(F.col(c).cast(t).alias(c))
-                flag = supplied_flag(c)
-                cols.append((F.col(flag) if flag in df.columns else F.lit(True)).alias(flag))
-            else:
-                cols.append(F.lit(None).cast(t).alias(c))
-                cols.append(F.lit(False).alias(supplied_flag(c)))
-        cols.append(F.col(stamp).cast("timestamp").alias(stamp))
-        return df.select(*cols, arrival.alias("_arrival"))
-
-    whole_rows = all(c in batch.columns for c in spec.column_names) and not any(
-        c.startswith(SUPPLIED_PREFIX) for c in batch.columns
-    )
-    if whole_rows:
-        # Every delivery supplies every column: the latest whole row wins.
-        typed = reject_null_keys(
-            batch.select(
-                *[F.col(c).cast(t).alias(c) for c, t in spec.columns], F.col(stamp).cast("timestamp").alias(stamp)
-            ),
-            spec.key,
-            spec.name,
-        )
-        rows = typed if current is None else current.select(*spec.column_names, stamp).unionByName(typed)
-        return latest_rows(rows, spec.key, stamp)
-
-    # Of two deliveries with one stamp the later one in the batch wins, and any wins over the stored row.
-    batch = reject_null_keys(normalise(batch, F.monotonically_increasing_id()), spec.key, spec.name)
-    rows = batch if current is None else normalise(current, F.lit(-1).cast("long")).unionByName(batch)
-    aggs = []
+
+def supplies_all(batch: DataFrame, spec: TableSpec) -> bool:
+    """Whether every delivery of a batch supplies every column."""
+    flagged = any(c.startswith(SUPPLIED_PREFIX) for c in batch.columns)
+    return not flagged and all(c in batch.columns for c in spec.column_names)
+
+
+def whole_rows(batch: DataFrame, spec: TableSpec, stamp: str = LANDED_AT) -> DataFrame:
+    """Deliveries that supply every column, with the table's types; a null key fails the job."""
+    check_columns(batch, spec, stamp)
+    typed = [F.col(c).cast(t).alias(c) for c, t in spec.columns]
+    return reject_null_keys(batch.select(*typed, F.col(stamp).cast("timestamp").alias(stamp)), spec.key, spec.name)
+
+
+# A patch is a row with some of a table's columns.  Each value column holds the
+# time and the place (a number that orders deliveries of one time) of the
+# delivery that supplied it, and the value; it is null where none did.
+
+
+def patch_schema(spec: TableSpec) -> T.StructType:
+    """Columns of a table's patches."""
+    types = {f.name: f.dataType for f in spec.business_schema()}
+    key = [T.StructField(k, types[k]) for k in spec.key]
+    supplied = lambda c: T.StructType().add("at", "timestamp").add("place", "long").add("value", types[c])
+    return T.StructType([*key, *[T.StructField(c, supplied(c)) for c in spec.value_columns], T.StructField(LANDED_AT, T.TimestampType())])
+
+
+def merged_patches(patches: DataFrame, spec: TableSpec) -> DataFrame:
+    """One patch per key: each column from the last patch that supplies it, in any order of the rows."""
+    return patches.groupBy(*spec.key).agg(*[F.max(c).alias(c) for c in (*spec.value_columns, LANDED_AT)])
+
+
+def partial_patches(batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """Partial deliveries as one patch per key.
+
+    A column is supplied where ``supplied_flag(column)`` says so, or in every
+    row if there is no such flag.  Of two deliveries with one stamp the later one
+    in the batch counts.
+    """
+    check_columns(batch, spec)
+    stamp = F.col(LANDED_AT).cast("timestamp")
+    columns = [F.col(k).cast(spec.type_of(k)).alias(k) for k in spec.key]
     for c in spec.value_columns:
-        chosen = F.struct(F.when(F.col(supplied_flag(c)), F.col(stamp)).alias("s"), "_arrival", F.col(c).alias("v"))
-        aggs.append(F.max(chosen).getField("v").alias(c))
-    aggs.append(F.max(stamp).alias(stamp))
-    merged = rows.groupBy(*spec.key).agg(*aggs)
-    return merged.select(*spec.column_names, stamp)
+        if c in batch.columns:
+            value = F.struct(stamp.alias("at"), F.col("_place").alias("place"), F.col(c).cast(spec.type_of(c)).alias("value"))
+            flag = supplied_flag(c)
+            columns.append((F.when(F.col(flag), value) if flag in batch.columns else value).alias(c))
+        else:
+            columns.append(F.lit(None).cast(patch_schema(spec)[c].dataType).alias(c))
+    placed = batch.withColumn("_place", F.monotonically_increasing_id())
+    return merged_patches(reject_null_keys(placed.select(*columns, stamp.alias(LANDED_AT)), spec.key, spec.name), spec)
+
+
+def patched(rows: DataFrame, patches: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows with patches applied, both one per key; a patch with a new key adds a row.
+
+    A column takes the patch's value unless the row was delivered later.
+    ``_landed_at`` is the latest stamp of the key.
+    """
+    new = patches.select(*spec.key, *[F.col(c).alias(f"_new_{c}") for c in (*spec.value_columns, LANDED_AT)])
+
+    def value(c: str) -> Column:
+        patch, landed = F.col(f"_new_{c}"), F.col(LANDED_AT)
+        wins = patch.isNotNull() & (landed.isNull() | (patch["at"] >= landed))
+        return F.when(wins, patch["value"]).otherwise(F.col(c)).alias(c)
+
+    columns = [F.col(c) if c in spec.key else value(c) for c in spec.column_names]
+    latest = F.greatest(LANDED_AT, f"_new_{LANDED_AT}").alias(LANDED_AT)
+    return rows.join(new, list(spec.key), "full").select(*columns, latest)
+
+
+def upsert(current: DataFrame | None, batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """Merge a batch of deliveries into the current rows of a keyed table.
+
+    Deliveries may carry any subset of the table's columns that includes the
+    key.  Omitted columns keep their stored value on update and are null on
+    insert, an explicit null overwrites, and ``_landed_at`` is the latest stamp of
+    the key.  The stored row counts as delivered whole at its stamp; ``Warehouse``
+    keeps the stamp of each column.
+    """
+    check_columns(batch, spec)
+    if supplies_all(batch, spec):
+        typed = whole_rows(batch, spec)
+        return latest_rows(typed if current is None else current.select(*typed.columns).unionByName(typed), spec.key)
+    if current is None:
+        current = batch.sparkSession.createDataFrame([], spec.landed_schema())
+    return patched(current, partial_patches(batch, spec), spec)

@@ -1,62 +1,28 @@
 """Landing of change feeds: catalog records and event payloads on top of whole deliveries.
 
-A table with a feed keeps its whole deliveries and its patches apart, below
-``delivered/`` and ``patches/`` of the warehouse.  Its raw table is always made
-from these two, for the key-hash buckets that a batch touches.  A batch is
-written to a folder of its own before the raw table changes, so a batch that is
-repeated after a lost run gives the same rows, and nothing older can be lost.
+A change record supplies some columns of one row.  It is landed as a patch, so
+records and deliveries may come in any order and more than once.
 """
 
 from __future__ import annotations
 
-import uuid
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplymart.operators.audits import one_row_report
-from supplymart.plans.warehouse import BUCKET, Warehouse
-from supplymart.schemas import LANDED_AT, MATERIAL_FLOW_EVENTS, SKUS, SUPPLIERS, TABLES, spec
+from supplymart.plans.warehouse import Landing, Warehouse
+from supplymart.schemas import LANDED_AT, MATERIAL_FLOW_EVENTS, SKUS, SUPPLIERS, TABLES
 from supplymart.session import new_run_folder
 from supplymart.sources.csv import csv_deliveries
-from supplymart.sources.patches import apply_patches, parse_patches
+from supplymart.sources.patches import parse_patches
 from supplymart.sources.tables import read_deliveries, table_path
 
 CATALOG = (SUPPLIERS, SKUS)
 EVENTS = MATERIAL_FLOW_EVENTS
 
 
-def _refresh(warehouse: Warehouse, table: str, buckets: list[int] | None = None) -> None:
-    """Make the raw table anew from deliveries and patches, in ``buckets`` or as a whole."""
-    delivered = Warehouse(warehouse.spark, f"{warehouse.root}/delivered", warehouse.buckets)
-    rows = delivered.raw_buckets(table, buckets).drop(BUCKET)
-    if warehouse.exists("patches", table):
-        patches = warehouse.read("patches", table)
-        patches = patches if buckets is None else patches.where(F.col(BUCKET).isin(buckets))
-        rows = apply_patches(rows, patches, spec(table))
-    warehouse.write_buckets(rows, table, only_present=buckets is not None)
-
-
-def land_deliveries(warehouse: Warehouse, table: str, deliveries: DataFrame) -> None:
-    """Land whole deliveries of a table that also has a feed; the feed's patches stay on top."""
-    Warehouse(warehouse.spark, f"{warehouse.root}/delivered", warehouse.buckets).land(table, deliveries)
-    _refresh(warehouse, table)
-
-
-def land_patches(warehouse: Warehouse, table: str, patches: DataFrame, batch: str | None = None) -> DataFrame:
-    """Land a batch of patches and return it as stored; repeating a named ``batch`` replaces it."""
-    folder = f"{warehouse.path('patches', table)}/batch={batch or uuid.uuid4().hex}"
-    bucketed = patches.withColumn(BUCKET, warehouse.bucket_of(spec(table)))
-    bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
-    schema = bucketed.schema
-    stored = warehouse.spark.read.schema(schema).parquet(folder)
-    touched = sorted(r[0] for r in stored.select(BUCKET).distinct().collect())
-    if touched:
-        _refresh(warehouse, table, touched)
-    return stored
-
-
 def _catalog_patches(records: DataFrame, table) -> DataFrame:
     return parse_patches(records.where(F.col("table_name") == table.name), table, "record_id")
 
@@ -71,8 +37,8 @@ def land_partial_records(spark: SparkSession, source_dir: str, warehouse: str |
     records = spark.read.parquet(table_path(source_dir, "catalog_records"))
     landed = []
     for table in CATALOG:
-        land_deliveries(wh, table.name, read_deliveries(spark, source_dir, table.name))
-        land_patches(wh, table.name, _catalog_patches(records, table))
+        wh.append(table.name, read_deliveries(spark, source_dir, table.name))
+        wh.append_patches(table.name, _catalog_patches(records, table))
         rows = wh.read("raw", table.name).withColumnRenamed(table.key[0], "record_key")
         landed.append(rows.withColumn("table_name", F.lit(table.name)))
     both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), landed)
@@ -86,15 +52,16 @@ def land_event_payload_stream(
     """Stream pushed event payloads over the delivered events; return the raw event table.
 
     Runs until every available payload is consumed.  With the same warehouse a
-    rerun resumes from the checkpoint.
+    rerun resumes from the checkpoint.  A batch that is repeated after a stop, or
+    by a second stream, adds patches that change nothing.
     """
     wh = Warehouse(spark, warehouse or new_run_folder(spark, "warehouse"))
-    land_deliveries(wh, EVENTS.name, read_deliveries(spark, source_dir, EVENTS.name))
+    wh.append(EVENTS.name, read_deliveries(spark, source_dir, EVENTS.name))
     schema = spark.read.parquet(table_path(source_dir, "event_payloads")).schema
     payloads = spark.readStream.schema(schema).parquet(f"{source_dir.rstrip('/')}/event_payloads*.parquet")
 
     def apply(batch: DataFrame, number: int) -> None:
-        land_patches(wh, EVENTS.name, parse_patches(batch, EVENTS, "payload_id"), f"stream-{number}")
+        wh.append_patches(EVENTS.name, parse_patches(batch, EVENTS, "payload_id"))
 
     writer = payloads.writeStream.foreachBatch(apply).trigger(availableNow=True)
     writer = writer.option("checkpointLocation", checkpoint or f"{wh.root}/_checkpoints/event_payloads")
@@ -103,33 +70,31 @@ def land_event_payload_stream(
 
 
 def land_all_feeds(
-    spark: SparkSession, drops_dir: str, records: DataFrame, payloads: DataFrame, warehouse: str | None = None
+    spark: SparkSession,
+    drops_dir: str,
+    records: DataFrame,
+    payloads: DataFrame,
+    warehouse: str | None = None,
+    dropped_at: datetime | None = None,
 ) -> DataFrame:
     """Land CSV drops of all tables, then catalog records, then event payloads, in one run.
 
-    ``drops_dir`` holds one drop per table, ``<table>.csv``.  A later source wins
-    on the columns it supplies.  Returns per table the rows of its drop and of
-    its feed, the landed rows last written by the feed, and all landed rows.
+    ``drops_dir`` holds one drop per table, ``<table>.csv``, made at ``dropped_at``; by
+    default that is the time of the first record.  A later source wins on the
+    columns it supplies.  Returns per table the rows of its drop and of
+    its feed, the landed rows last written by the feed, and all landed rows, as
+    counted while landing.
     """
     wh = Warehouse(spark, warehouse or new_run_folder(spark, "warehouse"))
     feeds = {t.name: _catalog_patches(records, t) for t in CATALOG}
     feeds[EVENTS.name] = parse_patches(payloads, EVENTS, "payload_id")
-    drops = {t.name: csv_deliveries(spark, f"{drops_dir.rstrip('/')}/{t.name}.csv", t.name) for t in TABLES}
-    for name, drop in drops.items():
-        if name in feeds:
-            land_deliveries(wh, name, drop)
-        else:
-            wh.land(name, drop)
-    stored = {name: land_patches(wh, name, patches) for name, patches in feeds.items()}
-    columns = ("file_rows", "feed_rows", "feed_keys", "row_count")
+    received = records.select("received_at").unionByName(payloads.select("received_at"))
+    dropped_at = dropped_at or received.agg(F.min("received_at")).first()[0]
     reports = []
     for t in TABLES:
-        parts = [
-            drops[t.name].agg(F.count("*").alias("file_rows")),
-            wh.read("raw", t.name).agg(F.count("*").alias("row_count")),
-        ]
-        if t.name in stored:
-            keys = stored[t.name].groupBy(*t.key).agg(F.count("*").alias("rows"))
-            parts.append(keys.agg(F.sum("rows").alias("feed_rows"), F.count("*").alias("feed_keys")))
-        reports.append(one_row_report(t.name, *parts, columns=columns))
-    return reduce(DataFrame.unionByName, reports).fillna(0, list(columns))
+        drop = wh.append(t.name, csv_deliveries(spark, f"{drops_dir.rstrip('/')}/{t.name}.csv", t.name, dropped_at))
+        feed = wh.append_patches(t.name, feeds[t.name]) if t.name in feeds else Landing(0, 0)
+        reports.append((t.name, drop.delivered, feed.delivered, feed.keys, wh.row_count(t.name)))
+    return spark.createDataFrame(
+        reports, "table_name string, file_rows bigint, feed_rows bigint, feed_keys bigint, row_count bigint"
+    )

@@ -113,7 +113,7 @@ def int_inventory_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_mart(spark: SparkSession, source_dir: str, name: str, warehouse: str | None = None) -> DataFrame:
     """Build one mart from current source rows and replace the stored mart in full."""
     wh = _warehouse(spark, warehouse)
-    return wh.replace(_model(spark, source_dir).mart(name), "marts", name)
+    return wh.replace(_model(spark, source_dir).mart(name), name)
 
 
 def dim_supplier(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -220,21 +220,9 @@ def create_raw_tables(spark: SparkSession, source_dir: str | None = None, wareho
 def land_all_sources(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Land all nine tables; report delivered rows and resulting keyed rows per table."""
     wh = _warehouse(spark, warehouse)
-    deliveries = read_all_deliveries(spark, source_dir)
-    landed = {name: wh.land(name, df) for name, df in deliveries.items()}
-    wh.create_raw_tables()
-    return _land_report(deliveries, landed)
-
-
-def _land_report(deliveries: dict[str, DataFrame], landed: dict[str, DataFrame]) -> DataFrame:
-    from supplymart.operators.audits import one_row_report
-
-    frames = []
-    for name in deliveries:
-        delivered = deliveries[name].agg(F.count("*").alias("delivered_rows"))
-        stored = landed[name].agg(F.count("*").alias("row_count"))
-        frames.append(one_row_report(name, delivered, stored, columns=("delivered_rows", "row_count")))
-    return reduce(DataFrame.unionByName, frames)
+    landed = {name: wh.append(name, df) for name, df in read_all_deliveries(spark, source_dir).items()}
+    rows = [(name, landing.delivered, wh.row_count(name)) for name, landing in landed.items()]
+    return spark.createDataFrame(rows, "table_name string, delivered_rows bigint, row_count bigint")
 
 
 def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,7 +252,6 @@ def land_flow_event_stream(
     stream = read_event_files(spark, source_dir, "material_flow_events*.parquet")
     query = start_event_landing(stream, wh, checkpoint or f"{wh.root}/_checkpoints/land_flow_event_stream")
     query.awaitTermination()
-    wh.create_raw_tables()
     return wh.read("raw", "material_flow_events")
 
 

@@ -1,7 +1,7 @@
 """Whole-warehouse runs: build all marts, publish them for SQL, export CSV, and the daily refresh.
 
-The daily refresh lands the sources, builds the nine marts into a candidate
-folder, runs the declared data tests, then the gates in order (freshness,
+The daily refresh lands the sources, builds the nine marts into new
+folders, runs the declared data tests, then the gates in order (freshness,
 row counts, null rates, mart expectations), and publishes the candidate marts
 only when everything passed.  It stops at the first failure and reports each
 step; only the small check reports ever reach the Spark driver.
@@ -57,24 +57,22 @@ def run_data_tests(model: SupplyChainModel, stored: dict[str, DataFrame]) -> lis
     return sorted((r["test"], r["model"], r["n"]) for r in counted.collect())
 
 
-def write_marts(model: SupplyChainModel, warehouse: Warehouse, layer: str = "marts") -> dict[str, DataFrame]:
-    """Write the nine marts in full into ``layer`` and return them as stored.
+def write_marts(model: SupplyChainModel, warehouse: Warehouse) -> dict[str, str]:
+    """Write the nine marts in full to new folders, without publishing them, and return the folders.
 
     KPI marts are built from the facts and dimensions just written.
     """
-    stored = {}
+    folders = {}
     for name in MART_NAMES:
-        stored[name] = warehouse.replace(model.mart(name), layer, name)
-        model.use(name, stored[name])
-    return stored
+        folders[name] = warehouse.write_mart(model.mart(name), name)
+        model.use(name, warehouse.spark.read.parquet(folders[name]))
+    return folders
 
 
-def _mart_sizes(spark: SparkSession, stored: dict[str, DataFrame]) -> DataFrame:
-    frames = [
-        df.agg(F.count("*").alias("row_count")).select(F.lit(n).alias("mart_name"), "row_count")
-        for n, df in stored.items()
-    ]
-    return reduce(DataFrame.unionByName, frames)
+def build_candidates(model: SupplyChainModel, warehouse: Warehouse) -> tuple[dict[str, str], list[tuple[str, str, int]]]:
+    """Write all marts and run the data tests on them; returns the folders and what the tests found."""
+    folders = write_marts(model, warehouse)
+    return folders, run_data_tests(model, {name: model.mart(name) for name in folders})
 
 
 def build_marts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -87,12 +85,13 @@ def build_marts(spark: SparkSession, source_dir: str, warehouse: str | None = No
     """
     wh = _warehouse(spark, warehouse)
     model = SupplyChainModel.from_source_dir(spark, source_dir)
-    candidate = write_marts(model, wh, layer="candidate")
-    failed = {name for _, name, _ in run_data_tests(model, candidate)}.intersection(candidate)
+    folders, found = build_candidates(model, wh)
+    failed = {name for _, name, _ in found}.intersection(folders)
     if not failed:
-        for name, df in candidate.items():
-            wh.replace(df, "marts", name)
-    return _mart_sizes(spark, candidate).withColumn("tests_passed", ~F.col("mart_name").isin(sorted(failed)))
+        wh.publish(folders)
+    # Counting a stored table reads its files' footers only.
+    rows = [(name, spark.read.parquet(folder).count(), name not in failed) for name, folder in folders.items()]
+    return spark.createDataFrame(rows, "mart_name string, row_count bigint, tests_passed boolean")
 
 
 def publish_marts(
@@ -108,14 +107,16 @@ def publish_marts(
     The sources are landed into the warehouse's raw tables, which are
     registered in ``raw_schema``; each staging view in ``staging_schema`` is a
     SQL view casting a raw table's columns; the marts are built from the raw
-    tables, written in full and registered in ``marts_schema``.  Returns the
-    catalog entries, which ``spark.sql`` can query by name.
+    tables, written in full, published by one commit and registered in
+    ``marts_schema``.  A run that is killed leaves the warehouse with nine old or
+    nine new marts; the next run renews the catalog entries.  Returns these
+    entries, which ``spark.sql`` can query by name.
     """
     wh = _warehouse(spark, warehouse)
     deliveries = read_all_deliveries(spark, source_dir)
     landed = {name: wh.land(name, df) for name, df in deliveries.items()}
     model = SupplyChainModel(landed)
-    stored = write_marts(model, wh)
+    wh.publish(write_marts(model, wh))
     for schema in (raw_schema, staging_schema, marts_schema):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{wh.root}/{schema}.db'")
 
@@ -125,15 +126,16 @@ def publish_marts(
 
     entries = []
     for t in TABLES:
-        register(raw_schema, t.name, wh.path("raw", t.name))
-        spark.sql(f"MSCK REPAIR TABLE {raw_schema}.{t.name}")  # finds the table's partitions
+        location = wh.stored_rows(t.name)
+        register(raw_schema, t.name, location)
         casts = ", ".join(f"CAST({c} AS {typ}) AS {c}" for c, typ in t.columns)
         spark.sql(f"CREATE OR REPLACE VIEW {staging_schema}.stg_{t.name} AS SELECT {casts} FROM {raw_schema}.{t.name}")
-        entries.append((raw_schema, t.name, "table", wh.path("raw", t.name)))
+        entries.append((raw_schema, t.name, "table", location))
         entries.append((staging_schema, f"stg_{t.name}", "view", None))
-    for name in stored:
-        register(marts_schema, name, wh.path("marts", name))
-        entries.append((marts_schema, name, "table", wh.path("marts", name)))
+    folders = wh.mart_folders()
+    for name in MART_NAMES:
+        register(marts_schema, name, folders[name])
+        entries.append((marts_schema, name, "table", folders[name]))
     return spark.createDataFrame(entries, "schema string, name string, kind string, location string")
 
 
@@ -192,9 +194,8 @@ def daily_refresh(
         wh.create_raw_tables()
         record("land_sources", "passed", f"{len(landed)} tables")
         model = SupplyChainModel({name: df for name, df in landed.items()})
-        candidate = write_marts(model, wh, layer="candidate")
-        record("build_marts", "passed", f"{len(candidate)} marts")
-        failures = run_data_tests(model, candidate)
+        folders, failures = build_candidates(model, wh)
+        record("build_marts", "passed", f"{len(folders)} marts")
         if failures:
             found = ", ".join(f"{test} in {name} ({n})" for test, name, n in failures)
             raise Q.DataQualityError(f"data tests found rows: {found}")
@@ -205,15 +206,14 @@ def daily_refresh(
             ("gate_null_rates", lambda: Q.gate_null_rates(landed)),
             (
                 "gate_mart_quality",
-                lambda: Q.gate_mart_quality(candidate["kpi_supplier_scorecard"], candidate["dim_supplier"]),
+                lambda: Q.gate_mart_quality(model.kpi_supplier_scorecard, model.dim_supplier),
             ),
         ]
         for name, gate in gates:
             Q.enforce(gate())
             record(name, "passed", "")
-        for name, df in candidate.items():
-            wh.replace(df, "marts", name)
-        record("publish_marts", "passed", wh.path("marts", ""))
+        wh.publish(folders)
+        record("publish_marts", "passed", f"{wh.root}/marts")
     except Q.DataQualityError as exc:
         failure = exc
         next_step = ["land_sources", "build_marts", "data_tests", "gate_freshness",

@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 
 from supplymart.schemas import LANDED_AT, TableSpec
 
-PATCH_COLUMNS = ("fields", "received_at", "number")
-
 
 def parse_patches(records: DataFrame, spec: TableSpec, number: str) -> DataFrame:
     """Records with ``body``, ``received_at`` and the column ``number`` as patches of a table's rows.
 
-    Returns the key columns, ``fields`` (text by column name), ``received_at``
-    and ``number``.  Empty bodies are skipped, and a landing stamp within a body
-    is ignored.  Text that is no JSON object, a missing or null key and an
-    unknown field each fail the job.
+    See ``operators.current`` for the form of a patch; ``number`` is the place of a
+    record among those of one time.  Empty bodies are skipped, and a landing stamp
+    within a body is ignored.  Text that is no JSON object, a missing or null key
+    and an unknown field each fail the job.
     """
     body = F.from_json("body", "map<string,string>", {"mode": "FAILFAST"})
     rows = records.select(body.alias("fields"), "received_at", F.col(number).cast("bigint").alias("number"))
@@ -37,32 +35,13 @@ def parse_patches(records: DataFrame, spec: TableSpec, number: str) -> DataFrame
         .otherwise(F.col("fields"))
     )
     rows = rows.where(F.size("fields") > 0).withColumn("fields", checked)
-    types = dict(spec.columns)
-    return rows.select(*[F.col("fields")[k].cast(types[k]).alias(k) for k in spec.key], *PATCH_COLUMNS)
-
-
-def apply_patches(current: DataFrame, patches: DataFrame, spec: TableSpec) -> DataFrame:
-    """A table's rows with all patches applied; a patch with a new key adds a row.
-
-    Each column takes its value from the last patch that carries it.  The result
-    depends on the rows and patches alone: their order, repeats and batches do
-    not matter.  ``_landed_at`` becomes the time of the key's last patch.
-    """
-    types = dict(spec.columns)
-    last = [
-        F.max(
-            F.when(
-                F.map_contains_key("fields", c), F.struct("received_at", "number", F.col("fields")[c].alias("value"))
-            )
-        ).alias(f"_new_{c}")
-        for c in spec.value_columns
-    ]
-    changes = patches.groupBy(*spec.key).agg(F.max("received_at").alias("_received_at"), *last)
-    joined = current.join(changes, list(spec.key), "full")
-
-    def value(c: str) -> Column:
-        new = F.col(f"_new_{c}")
-        return F.when(new.isNotNull(), new["value"].cast(types[c])).otherwise(F.col(c)).alias(c)
-
-    columns = [F.col(c) if c in spec.key else value(c) for c in spec.column_names]
-    return joined.select(*columns, F.coalesce("_received_at", LANDED_AT).alias(LANDED_AT))
+    typed = lambda c: F.col("fields")[c].cast(spec.type_of(c))
+    supplied = lambda c: F.when(
+        F.map_contains_key("fields", c),
+        F.struct(F.col("received_at").alias("at"), F.col("number").alias("place"), typed(c).alias("value")),
+    )
+    return rows.select(
+        *[typed(k).alias(k) for k in spec.key],
+        *[supplied(c).alias(c) for c in spec.value_columns],
+        F.col("received_at").alias(LANDED_AT),
+    )

@@ -3,7 +3,8 @@
 Each payload is one flat JSON object per line carrying any subset of a table's
 columns that includes the key.  Parsing into ``map<string,string>`` keeps an
 absent field apart from an explicit null, so landing changes only the columns a
-record carries.  Empty objects are skipped; an unknown field fails the batch.
+record carries.  Empty objects are skipped; an unknown field and text that is no
+JSON object each fail the batch.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from supplymart.schemas import LANDED_AT, spec
 def parse_payloads(payloads: DataFrame, table: str, landed_at=None, value_column: str = "value") -> DataFrame:
     """Text payloads (one JSON object per row) as a partial delivery batch of ``table``."""
     s = spec(table)
-    parsed = payloads.select(F.from_json(value_column, "map<string,string>").alias("_m")).where(F.size("_m") > 0)
+    fields = F.from_json(value_column, "map<string,string>", {"mode": "FAILFAST"})
+    parsed = payloads.select(fields.alias("_m")).where(F.size("_m") > 0)
     stamp = F.lit(landed_at).cast("timestamp") if landed_at is not None else F.current_timestamp()
     cols = []
     for c, _ in s.columns:

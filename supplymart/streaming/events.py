@@ -1,12 +1,12 @@
 """Structured Streaming jobs over material flow events.
 
 Events arrive in any order and may be redelivered, sometimes with a changed
-quantity.  The state of the stream is the keyed raw event table itself: each
-micro-batch is upserted into it by ``event_id`` with ``foreachBatch`` (latest
-``_landed_at`` wins), so no streaming state store and no watermark is needed
-and late events are always applied.  The upsert is idempotent, so a batch
-replayed after a restart from the checkpoint changes nothing, which turns the
-at-least-once ``foreachBatch`` sink into an exactly-once table.
+quantity.  The state of the stream is the raw event table itself: each
+micro-batch is appended to its log with ``foreachBatch`` (latest ``_landed_at``
+wins on reading), so no streaming state store and no watermark is needed and late
+events are always applied.  A batch replayed after a restart from the checkpoint
+adds rows that the table has already, which turns the at-least-once
+``foreachBatch`` sink into an exactly-once table.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from supplymart.operators.current import supplied_flag
-from supplymart.plans.warehouse import BUCKET, Warehouse
-from supplymart.schemas import LANDED_AT, MATERIAL_FLOW_EVENTS, TableSpec
+from supplymart.operators.current import latest_rows
+from supplymart.plans.warehouse import Warehouse
+from supplymart.schemas import MATERIAL_FLOW_EVENTS
 
 EVENTS = MATERIAL_FLOW_EVENTS.name
+TOTALS = "throughput"
 
 
 def read_event_files(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -34,23 +35,6 @@ def read_event_files(spark: SparkSession, folder: str, file_glob: str, max_files
     )
 
 
-def read_event_payloads(spark: SparkSession, folder: str, table: TableSpec = MATERIAL_FLOW_EVENTS) -> DataFrame:
-    """JSON-lines event payloads as a stream of partial deliveries.
-
-    Each payload is a flat object of strings carrying any subset of the
-    table's columns that includes the key.  Parsing into a map keeps an absent
-    column apart from an explicit null, so an update only changes the columns
-    it carries.  Payloads are stamped with their processing time.
-    """
-    raw = spark.readStream.text(folder)
-    parsed = raw.select(F.from_json("value", "map<string,string>").alias("_m")).where(F.size("_m") > 0)
-    cols = []
-    for c, _ in table.columns:
-        cols.append(F.col("_m").getItem(c).alias(c))
-        cols.append(F.map_contains_key("_m", c).alias(supplied_flag(c)))
-    return parsed.select(*cols, F.current_timestamp().alias(LANDED_AT))
-
-
 def flow_throughput(events: DataFrame) -> DataFrame:
     """Daily throughput per movement type over current events: event count and summed quantity."""
     return events.groupBy("event_ts", "event_type").agg(
@@ -58,59 +42,57 @@ def flow_throughput(events: DataFrame) -> DataFrame:
     )
 
 
-def throughput_partials(bucketed_events: DataFrame) -> DataFrame:
-    """Per event bucket, day and movement type: events, summed quantity and quantities present."""
-    return bucketed_events.groupBy(BUCKET, "event_ts", "event_type").agg(
-        F.count("*").alias("event_count"),
-        F.sum("qty").cast("bigint").alias("total_qty"),
-        F.count("qty").alias("qty_count"),
+def throughput_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What the totals change by when current events ``before`` become ``after``: old values go, new ones come."""
+    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    return signed.groupBy("event_ts", "event_type").agg(
+        F.sum("sign").alias("event_count"),
+        F.sum(F.col("sign") * F.coalesce(F.col("qty"), F.lit(0)).cast("bigint")).alias("total_qty"),
+        F.sum(F.when(F.col("qty").isNotNull(), F.col("sign"))).alias("qty_count"),
     )
 
 
-def combine_partials(partials: DataFrame) -> DataFrame:
-    """Daily throughput from per-bucket partials (a small table: buckets x days x types)."""
-    return partials.groupBy("event_ts", "event_type").agg(
-        F.sum("event_count").cast("bigint").alias("event_count"),
-        F.when(F.sum("qty_count") > 0, F.sum("total_qty")).cast("bigint").alias("total_qty"),
+def throughput_totals(changes: DataFrame) -> DataFrame:
+    """Daily throughput from all changes so far."""
+    sums = changes.groupBy("event_ts", "event_type").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("event_count", "total_qty", "qty_count")]
     )
+    total = F.when(F.col("qty_count") > 0, F.col("total_qty")).alias("total_qty")
+    return sums.where("event_count > 0").select("event_ts", "event_type", "event_count", total)
 
 
-def refresh_throughput(warehouse: Warehouse, touched: list[int] | None) -> DataFrame:
-    """Recompute the throughput partials of the event buckets a batch rewrote, then the result table.
+def land_with_throughput(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Land a batch of events and bring the stored throughput table up to date with it.
 
-    Each bucket's partials are a function of the bucket's stored events only,
-    so recomputing the touched buckets (and replacing just their partitions)
-    keeps the result exact under updated redeliveries, and a replayed batch
-    recomputes the same values.
+    Only the stored rows of the batch's own events are looked up: their old
+    values are subtracted and the new ones added.  The change is committed
+    together with the batch, so a stop between the two can't set them apart, and
+    a replayed batch changes nothing.
     """
-    spark = warehouse.spark
-    partials_path = warehouse.path("marts", "flow_throughput_partials")
-    if not warehouse.exists("marts", "flow_throughput_partials"):
-        touched = None  # first refresh, or a restart before the first one finished: all buckets
-    fresh = throughput_partials(warehouse.raw_buckets(EVENTS, touched))
-    writer = fresh.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
-    if touched is not None:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(partials_path)
-    result = combine_partials(spark.read.parquet(partials_path))
-    return warehouse.replace(result, "marts", "flow_throughput_daily_stream")
+    spark, log = warehouse.spark, warehouse.batches(EVENTS) or []
+    kept = [b for b in log if b.kind == TOTALS]
+    before = warehouse.read("raw", EVENTS) if log else spark.createDataFrame([], batch.schema)
+    if kept:
+        before = before.join(batch.select("event_id").distinct(), "event_id", "left_semi").select(*batch.columns)
+    after = latest_rows(before.unionByName(batch), MATERIAL_FLOW_EVENTS.key)
+    # Without totals so far, everything that the table holds is new to them.
+    changes = throughput_changes(before if kept else before.limit(0), after)
+    changed = warehouse.write_batch(EVENTS, TOTALS, changes)
+    warehouse.append(EVENTS, batch, changed)
+    changes = spark.read.schema(changes.schema).parquet(*[b.folder for b in (*kept, changed)])
+    return warehouse.replace(throughput_totals(changes), "flow_throughput_daily_stream")
 
 
 def start_event_landing(
     stream: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True, throughput: bool = False
 ) -> StreamingQuery:
-    """Upsert each micro-batch into the raw event table; optionally refresh the throughput table after it.
-
-    After each batch only the event buckets it rewrote are re-aggregated (see
-    ``refresh_throughput``), so an updated redelivery replaces the old
-    contribution, a replayed batch leaves both tables as they were, and a small
-    batch costs a small part of the table.
-    """
+    """Land each micro-batch in the raw event table; optionally keep the throughput table up to date with it."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        touched = warehouse.land_buckets(EVENTS, batch)
-        if throughput and touched != []:
-            refresh_throughput(warehouse, touched)
+        if throughput:
+            land_with_throughput(warehouse, batch)
+        else:
+            warehouse.append(EVENTS, batch)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -11,7 +11,8 @@ import pytest
 from supplymart.plans import feeds
 from supplymart.plans.warehouse import Warehouse
 from supplymart.schemas import MATERIAL_FLOW_EVENTS, SUPPLIERS
-from supplymart.sources.patches import apply_patches, parse_patches
+from supplymart.operators.current import merged_patches, patched
+from supplymart.sources.patches import parse_patches
 
 DAY = [datetime(2025, 1, d) for d in range(1, 10)]
 # Suppliers and change records are made up for these tests.
@@ -48,16 +49,16 @@ def test_last_record_with_a_column_wins_in_any_order(spark):
     for seed in range(2):
         mixed = random.Random(seed).choices(RECORDS, k=5) + random.Random(seed).sample(RECORDS, k=len(RECORDS))
         patches = parse_patches(records(spark, mixed), SUPPLIERS, "record_id")
-        assert by_key(apply_patches(stored, patches, SUPPLIERS)) == EXPECTED
+        assert by_key(patched(stored, merged_patches(patches, SUPPLIERS), SUPPLIERS)) == EXPECTED
 
 
 def test_batches_may_come_late_and_again(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
-    feeds.land_deliveries(wh, "suppliers", spark.createDataFrame(STORED, SUPPLIERS.landed_schema()))
-    for name, part in (("b", RECORDS[3:]), ("a", RECORDS[:3]), ("b", RECORDS[3:])):
-        feeds.land_patches(wh, "suppliers", parse_patches(records(spark, part), SUPPLIERS, "record_id"), name)
+    wh.append("suppliers", spark.createDataFrame(STORED, SUPPLIERS.landed_schema()))
+    for part in (RECORDS[3:], RECORDS[:3], RECORDS[3:]):
+        wh.append_patches("suppliers", parse_patches(records(spark, part), SUPPLIERS, "record_id"))
     assert by_key(wh.read("raw", "suppliers")) == EXPECTED
-    feeds.land_deliveries(wh, "suppliers", spark.createDataFrame(STORED, SUPPLIERS.landed_schema()))
+    wh.append("suppliers", spark.createDataFrame(STORED, SUPPLIERS.landed_schema()))
     assert by_key(wh.read("raw", "suppliers")) == EXPECTED
 
 
@@ -89,3 +90,15 @@ def test_payload_stream_resumes_after_a_stop(spark, tmp_path, scratch_dir):
     second = by_key(feeds.land_event_payload_stream(spark, str(tmp_path), scratch_dir))
     assert second["E1"] == ("picked", None, 8, date(2025, 1, 1), "demand", "W1", DAY[3])
     assert second["E2"] == first["E2"]
+
+
+def test_two_streams_may_write_to_one_warehouse(spark, tmp_path, scratch_dir):
+    for k in range(3):
+        folder = tmp_path / str(k)
+        event = ("E0", "picked", "K1", 5, date(2025, 1, 1), "demand", "W1", DAY[0])
+        spark.createDataFrame([event], MATERIAL_FLOW_EVENTS.landed_schema()).write.parquet(str(folder / "material_flow_events.parquet"))
+        row = [(k, DAY[k + 1], json.dumps({"event_id": f"E{k}", "qty": str(k)}))]
+        spark.createDataFrame(row, "payload_id long, received_at timestamp, body string").write.parquet(str(folder / "event_payloads.parquet"))
+    for k in (0, 1, 2, 1):
+        found = feeds.land_event_payload_stream(spark, str(tmp_path / str(k)), scratch_dir, f"{scratch_dir}/stream-{k}")
+    assert {key: row[2] for key, row in by_key(found).items()} == {"E0": 0, "E1": 1, "E2": 2}

@@ -9,7 +9,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from supplymart.operators.current import latest_rows, upsert
-from supplymart.plans.warehouse import Warehouse
+from supplymart.plans import jobs
+from supplymart.plans.versions import Versions
+from supplymart.plans.warehouse import MERGED_BATCHES, Warehouse
 from supplymart.schemas import SUPPLIERS, spec
 
 T0 = datetime(2025, 1, 1, 0, 0, 0)
@@ -118,22 +120,71 @@ def test_upsert_equals_row_by_row_model(spark, deliveries, parts):
     assert got == {k: (v[2] if v[1] else None) for k, v in best.items()}
 
 
-def test_a_small_batch_rewrites_only_its_buckets(spark, scratch_dir):
-    import os
+def partial(spark, day, **columns):
+    names = ", ".join(f"{c} string" for c in columns)
+    return spark.createDataFrame([("S1", *columns.values(), T0 + timedelta(days=day))], f"supplier_id string, {names}, _landed_at timestamp")
 
-    wh = Warehouse(spark, scratch_dir, buckets=8)
-    rows = [supplier(f"S{i}", f"N{i}", hours=1) for i in range(40)]
-    wh.land("suppliers", spark.createDataFrame(rows, SCHEMA))
-    root = wh.path("raw", "suppliers")
 
-    def files():
-        return {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("_bucket=")}
+def test_late_partial_deliveries_find_their_place_in_any_order(spark, scratch_dir):
+    deliveries = [(1, {"supplier_name": "first"}), (2, {"supplier_name": "late", "country": "FR"}), (3, {"tier": "preferred"}),
+                  (0, {"supplier_name": "oldest", "category": "castings"})]
+    found = set()
+    for run, order in enumerate(([0, 2, 1, 3], [3, 2, 1, 0], [1, 0, 3, 2])):
+        wh = Warehouse(spark, f"{scratch_dir}/{run}")
+        for k in order:
+            day, columns = deliveries[k]
+            wh.append("suppliers", partial(spark, day, **columns))
+        wh.append("suppliers", spark.createDataFrame([supplier("S1", "whole", hours=-24)], SCHEMA))
+        found |= set(map(tuple, wh.read("raw", "suppliers").collect()))
+    assert found == {("S1", "late", "FR", "preferred", "castings", 10, None, T0 + timedelta(days=3))}
 
-    before = files()
-    update = spark.createDataFrame([supplier("S7", "Renamed", hours=9)], SCHEMA)
-    bucket = update.select(wh.bucket_of(SUPPLIERS).alias("b")).collect()[0]["b"]
-    got = rows_by_id(wh.land("suppliers", update))
-    after = files()
-    assert got["S7"]["supplier_name"] == "Renamed" and len(got) == 40
-    changed = {d for d in after if after[d] != before.get(d)}
-    assert changed == {f"_bucket={bucket}"}
+
+class Killed(Exception):
+    """Stands for the end of the process."""
+
+
+def test_a_run_killed_before_its_commit_loses_nothing(spark, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, scratch_dir)
+    first = spark.createDataFrame([supplier("S1", "A", hours=1), supplier("S2", "B", hours=1)], SCHEMA)
+    second = spark.createDataFrame([supplier("S1", "A2", hours=4), supplier("S3", "C", hours=2)], SCHEMA)
+    before = rows_by_id(wh.land("suppliers", first))
+    with monkeypatch.context() as patch:
+        patch.setattr(Versions, "commit", lambda *_: (_ for _ in ()).throw(Killed))
+        with pytest.raises(Killed):
+            wh.land("suppliers", second)
+    assert rows_by_id(Warehouse(spark, scratch_dir).read("raw", "suppliers")) == before
+    resumed = rows_by_id(Warehouse(spark, scratch_dir).land("suppliers", second))
+    assert {k: v["supplier_name"] for k, v in resumed.items()} == {"S1": "A2", "S2": "B", "S3": "C"}
+
+
+def test_runs_that_commit_at_the_same_time_both_count(spark, scratch_dir):
+    versions = Versions(spark, scratch_dir)
+    assert versions.commit(1, {"n": [0]}) and not versions.commit(1, {"n": ["lost"]})
+
+    def change(content):
+        if content == {"n": [0]}:  # another run is faster once
+            assert versions.commit(2, {"n": [0, "other"]})
+        return {"n": [*content["n"], "own"]}
+
+    assert versions.update(change) == {"n": [0, "other", "own"]} and versions.latest() == (3, {"n": [0, "other", "own"]})
+
+
+def test_a_small_batch_writes_only_its_rows_and_merging_changes_nothing(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    wh.land("suppliers", spark.createDataFrame([supplier(f"S{i}", f"N{i}", hours=1) for i in range(300)], SCHEMA))
+    expected = {f"S{i}": f"N{i}" for i in range(300)}
+    for k in range(9):
+        landing = wh.append("suppliers", spark.createDataFrame([supplier(f"S{k % 5}", f"new{k}", hours=2 + k)] * 2, SCHEMA))
+        assert (landing.delivered, landing.keys) == (2, 1)
+        expected[f"S{k % 5}"] = f"new{k}"
+        assert [b.rows for b in wh.batches("suppliers")][0] == 300 and len(wh.batches("suppliers")) <= MERGED_BATCHES + 2
+        if k % 4 == 3:
+            assert {i: r["supplier_name"] for i, r in rows_by_id(wh.read("raw", "suppliers")).items()} == expected
+    assert wh.row_count("suppliers") == 300
+    assert spark.read.parquet(wh.stored_rows("suppliers")).count() == 300
+
+
+def test_records_that_are_no_json_fail(spark, tmp_path, scratch_dir):
+    (tmp_path / "records.json").write_text('{"supplier_id": "S1", "tier": "x"}\n{"supplier_id": "S2", "ti\n')  # cut off on purpose
+    with pytest.raises(Exception, match="(?i)malformed|failfast"):
+        jobs.land_records(spark, str(tmp_path), "suppliers", scratch_dir)

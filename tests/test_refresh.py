@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 from supplymart.plans import refresh
+from supplymart.plans.warehouse import Warehouse
 from supplymart.schemas import SPECS
 
 NOW = datetime(2025, 7, 2, tzinfo=timezone.utc)
@@ -46,7 +47,7 @@ def test_clean_run_passes_every_step_and_publishes(spark, tmp_path, scratch_dir)
         "gate_null_rates", "gate_mart_quality", "publish_marts",
     ]
     assert all(r["status"] == "passed" for r in report), report
-    card = spark.read.parquet(f"{scratch_dir}/marts/kpi_supplier_scorecard")
+    card = Warehouse(spark, scratch_dir).read("marts", "kpi_supplier_scorecard")
     assert card.count() == 10 and card.where("otd_rate = 1.0 and fill_rate = 1.0").count() == 10
 
 
@@ -76,7 +77,7 @@ def test_build_reports_clean_marts_and_keeps_them_when_a_later_build_fails(spark
     assert {r["mart_name"]: r["row_count"] for r in sizes} == {
         "dim_supplier": 10, "dim_sku": 100, "fct_purchase_order_lines": 100, "fct_shipments": 100,
         "fct_quality_inspections": 100, "fct_inventory_daily": 1000, "kpi_supplier_scorecard": 10,
-        "kpi_supplier_monthly": spark.read.parquet(f"{scratch_dir}/marts/kpi_supplier_monthly").count(),
+        "kpi_supplier_monthly": Warehouse(spark, scratch_dir).read("marts", "kpi_supplier_monthly").count(),
         "kpi_sku_inventory": 100,
     }
     tables["purchase_orders"] = [(p, "S99", *rest) for p, _, *rest in tables["purchase_orders"]]  # no such supplier
@@ -85,7 +86,7 @@ def test_build_reports_clean_marts_and_keeps_them_when_a_later_build_fails(spark
     assert {r["mart_name"] for r in bad if not r["tests_passed"]} == {
         "fct_purchase_order_lines", "fct_shipments", "kpi_supplier_monthly"
     }
-    assert spark.read.parquet(f"{scratch_dir}/marts/fct_shipments").where("supplier_id = 'S99'").count() == 0
+    assert Warehouse(spark, scratch_dir).read("marts", "fct_shipments").where("supplier_id = 'S99'").count() == 0
 
 
 def test_published_tables_answer_sql(spark, tmp_path, scratch_dir):
