@@ -21,14 +21,24 @@ from supplymart.schemas import LANDED_AT, spec
 BANNER = "# supplymart export"
 
 
-def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files of a drop by their header line, the first that is not a banner."""
+# What the reader takes for null: text that no file holds, so that a quoted empty field stays empty text.
+_NO_VALUE = "\u0000"
+
+
+def _files(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
+    """The files of a drop by their header line, the first that is not a banner, and whether values hold line breaks.
+
+    A value with a line break leaves a line with an odd number of quotes.
+    """
     lines = spark.read.text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line")
     )
-    found: dict[str, list[str]] = {}
-    for row in lines.where("value not like '#%'").groupBy("file").agg(F.min_by("value", "line").alias("header")).collect():
-        found.setdefault(row["header"], []).append(row["file"])
+    header = F.min_by("value", F.when(~F.col("value").startswith("#"), F.col("line")))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    found: dict[tuple[str, bool], list[str]] = {}
+    for row in lines.groupBy("file").agg(header.alias("header"), F.max(quotes % 2 == 1).alias("breaks")).collect():
+        if row["header"] is not None:
+            found.setdefault((row["header"], row["breaks"]), []).append(row["file"])
     return found
 
 
@@ -36,22 +46,24 @@ def read_csv_drop(spark: SparkSession, path: str) -> DataFrame | None:
     """The rows of a CSV drop, all columns as text; each file is bound by its own header.
 
     Only a ``#`` line at the very top of a file is a banner.  Values may hold
-    line breaks within quotes; an empty field is read as null.  A column that
-    some files lack is null there.  A drop without any header gives ``None``.
+    line breaks within quotes; only files with such values are read by a single
+    task each.  An empty field is read as null, a quoted one as empty text.  A
+    column that some files lack is null there.  A drop without any header gives
+    ``None``.
     """
     drop = None
-    for header, files in sorted(_headers(spark, path).items()):
+    for (header, breaks), files in sorted(_files(spark, path).items()):
         columns = next(csv.reader([header]))
         schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
         # The reader skips one line of each file: the banner, or the header of a file without one.
         rows = (
             spark.read.schema(schema)
-            .options(header=True, escape='"', multiLine=True, mode="FAILFAST")
+            .options(header=True, escape='"', multiLine=breaks, mode="FAILFAST", nullValue=_NO_VALUE, enforceSchema=True)
             .csv(files)
         )
         # Where lines end in CR LF, the reader may leave the CR in the last value.
-        last = F.regexp_replace(F.col(f"`{columns[-1]}`"), "\r$", "")
-        rows = rows.withColumn(columns[-1], F.nullif(last, F.lit("")))
+        last = F.col(f"`{columns[-1]}`")
+        rows = rows.withColumn(columns[-1], F.when(last != "\r", F.regexp_replace(last, "\r$", "")))
         rows = rows.where(~reduce(Column.__and__, [F.col(f"`{c}`").eqNullSafe(F.lit(c)) for c in columns]))
         drop = rows if drop is None else drop.unionByName(rows, allowMissingColumns=True)
     return drop

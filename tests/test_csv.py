@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from supplymart.operators.current import upsert
 from supplymart.schemas import SUPPLIERS
-from supplymart.sources.csv import BANNER, csv_deliveries, write_csv_table
+from supplymart.sources.csv import BANNER, csv_deliveries, read_csv_drop, write_csv_table
 
 T0 = datetime(2025, 1, 1, 6, 0, 0)
 
@@ -17,6 +19,7 @@ def test_round_trip_keeps_text_and_types(spark, tmp_path):
         ("S1", 'Acme, "Bolts" Ltd', "DE", "approved", "fasteners", 10, date(2020, 1, 2)),
         ("S2", "Präzision Oy   ", None, "preferred", "castings", None, None),
         ("S3", "Plain", "us", "strategic", "raw materials", 0, date(2019, 5, 6)),
+        ("S4", "", "", None, "", None, None),  # empty text is not null
     ]
     df = spark.createDataFrame(rows, SUPPLIERS.business_schema()).repartition(2)
     path = str(tmp_path / "suppliers.csv")
@@ -26,6 +29,9 @@ def test_round_trip_keeps_text_and_types(spark, tmp_path):
     landed = upsert(None, csv_deliveries(spark, path, "suppliers", landed_at=T0), SUPPLIERS)
     back = sorted(tuple(r)[:-1] for r in landed.collect())
     assert back == sorted(rows)
+    last = df.select("promised_lead_time_days", F.lit("").alias("tier"), F.lit(None).cast("string").alias("supplier_id"))
+    write_csv_table(last, path + "2")
+    assert {(r.tier, r.supplier_id) for r in read_csv_drop(spark, path + "2").collect()} == {("", None)}
 
 
 def test_empty_table_exports_banner_and_header(spark, tmp_path):
