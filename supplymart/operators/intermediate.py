@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.measures import exact_ratio
-from supplymart.operators.spread import spread_join
+from supplymart.operators.spread import frequent_keys, spread_join
 
 
 def _order_dates(orders: DataFrame) -> DataFrame:
@@ -91,14 +91,16 @@ def int_po_cycle(orders: DataFrame, lines: DataFrame, shipment_lines: DataFrame)
     )
 
 
-def int_inspection_quality(inspections: DataFrame, skus: DataFrame) -> DataFrame:
+def int_inspection_quality(inspections: DataFrame, skus: DataFrame, frequent_skus: list | None = None) -> DataFrame:
     """Inspections of known SKUs, attributed to the SKU's primary supplier.
 
     A few SKUs may hold a large share of all inspections, so their rows are
-    spread over several tasks.
+    spread over several tasks.  Without ``frequent_skus`` they are looked for first.
     """
+    if frequent_skus is None:
+        frequent_skus = frequent_keys(inspections, "sku_id")
     owners = skus.select("sku_id", F.col("primary_supplier_id").alias("supplier_id"))
-    return spread_join(inspections, owners, "sku_id", deal_by="inspection_id").select(
+    return spread_join(inspections, owners, "sku_id", "inspection_id", frequent_skus).select(
         "inspection_id",
         "shipment_line_id",
         "sku_id",

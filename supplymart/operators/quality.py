@@ -309,16 +309,17 @@ def check_unique(models, tests=UNIQUE_TESTS) -> DataFrame:
     return _union(frames)
 
 
-def check_relationships(models, tests=RELATIONSHIP_TESTS) -> DataFrame:
+def check_relationships(models, tests=RELATIONSHIP_TESTS, frequent=lambda column: []) -> DataFrame:
     """Non-null foreign keys with no parent row: ``(test_name, child_key, value)``.
 
-    The rows of a frequent foreign key are spread over several tasks.
+    ``frequent`` names the frequent values of a foreign key column; their rows are
+    spread over several tasks.
     """
     frames = []
     for child, fk, child_key, parent, parent_key in tests:
         parents = models(parent).select(F.col(parent_key).alias(fk)).distinct()
         children = models(child).where(F.col(fk).isNotNull()).select(child_key, fk)
-        orphans = spread_join(children, parents, fk, deal_by=child_key, how="left_anti")
+        orphans = spread_join(children, parents, fk, child_key, frequent(fk), "left_anti")
         frames.append(
             orphans.select(
                 F.lit(f"{child}.{fk}").alias("test_name"),

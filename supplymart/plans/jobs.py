@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from supplymart import settings
 from supplymart.operators import analytics as A
 from supplymart.operators import audits as U
+from supplymart.operators import forecasts as P
 from supplymart.operators import operations as O
 from supplymart.operators import quality as Q
 from supplymart.plans.model import SupplyChainModel
@@ -413,7 +414,8 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.check_relationships(_model(spark, source_dir).mart)
+    m = _model(spark, source_dir)
+    return Q.check_relationships(m.mart, frequent=m.frequent)
 
 
 def check_kpi_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -486,6 +488,26 @@ def stockout_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def lead_time_forecast(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, learn_until: date = settings.HOLDOUT_START
+) -> DataFrame:
+    """Predicted lead times, stored as a mart beside their error on receipts not learnt from."""
+    wh = _warehouse(spark, warehouse)
+    found = wh.replace(P.lead_time_forecast(_model(spark, source_dir).int_shipment_delivery, learn_until), "lead_time_forecast")
+    wh.replace(P.forecast_error(found, "actual_days", "predicted_days"), "lead_time_forecast_error")
+    return found
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Predicted demand for the month after the period, stored as a mart beside the error on the last month in it."""
+    wh = _warehouse(spark, warehouse)
+    snapshots = _model(spark, source_dir).stg("inventory_snapshots", ["daily_demand_qty"])
+    forecast = P.demand_forecast(snapshots, settings.HOLDOUT_START, settings.PERIOD_END, settings.FORECAST_END)
+    found = wh.replace(forecast, "demand_forecast")
+    wh.replace(P.forecast_error(found, "actual_demand", "predicted_demand"), "demand_forecast_error")
+    return found
+
+
 def supplier_spend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.supplier_spend_monthly(_model(spark, source_dir).fct_purchase_order_lines)
 

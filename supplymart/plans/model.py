@@ -17,9 +17,14 @@ from supplymart.operators import intermediate as I
 from supplymart.operators import marts as M
 from supplymart.operators import staging as S
 from supplymart.operators.current import latest_rows
+from supplymart.operators.spread import frequent_keys
 from supplymart.schemas import LANDED_AT, SPECS
 from supplymart.sources.tables import read_deliveries
 
+#: The table in which the frequent values of a column show.
+FREQUENT_IN = {"sku_id": "quality_inspections", "supplier_id": "purchase_orders"}
+
+
 class SupplyChainModel:
     """Lazily built layers over the current rows of the nine source tables.
 
@@ -31,6 +36,7 @@ class SupplyChainModel:
         self._given = dict(current or {})
         self._deliveries = dict(deliveries or {})
         self._cache: dict[tuple, DataFrame] = {}
+        self._frequent: dict[str, list] = {}
 
     @classmethod
     def from_deliveries(cls, deliveries: dict[str, DataFrame]) -> SupplyChainModel:
@@ -80,6 +86,16 @@ class SupplyChainModel:
         """The landing stamps of a table; their maximum equals that of its current rows."""
         return self.deliveries(table).select(LANDED_AT)
 
+    def frequent(self, column: str) -> list:
+        """Frequent values of a key column that many rows refer to, as the delivered rows show them.
+
+        They are read from one source table, without reducing it to current rows.
+        """
+        if column not in self._frequent:
+            table = FREQUENT_IN.get(column)
+            self._frequent[column] = frequent_keys(self.deliveries(table), column) if table else []
+        return self._frequent[column]
+
     # staging
     def stg(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         return S.stage(self.current(table, columns), SPECS[table])
@@ -101,7 +117,7 @@ class SupplyChainModel:
 
     @cached_property
     def int_inspection_quality(self) -> DataFrame:
-        return I.int_inspection_quality(self.stg("quality_inspections"), self.stg("skus"))
+        return I.int_inspection_quality(self.stg("quality_inspections"), self.stg("skus"), self.frequent("sku_id"))
 
     @cached_property
     def int_inventory_daily(self) -> DataFrame:

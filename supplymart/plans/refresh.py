@@ -49,7 +49,7 @@ def run_data_tests(model: SupplyChainModel, stored: dict[str, DataFrame]) -> lis
     found = [
         ("check_not_null", Q.check_not_null(lookup), tested, F.col("offending_rows")),
         ("check_unique", Q.check_unique(lookup), tested, one),
-        ("check_relationships", Q.check_relationships(lookup), tested, one),
+        ("check_relationships", Q.check_relationships(lookup, frequent=model.frequent), tested, one),
         ("check_kpi_ranges", ranges, ranged, one),
     ]
     rows = [df.select(F.lit(test).alias("test"), name.alias("model"), n.alias("n")) for test, df, name, n in found]

@@ -13,6 +13,10 @@ from datetime import date, datetime, timezone
 PERIOD_START = date(2025, 1, 1)
 PERIOD_END = date(2025, 7, 1)
 
+# Forecasts are measured on the period's last month and reach one month beyond it.
+HOLDOUT_START = date(2025, 6, 1)
+FORECAST_END = date(2025, 8, 1)
+
 # The time at which freshness is judged in the standard reporting run.
 AS_OF = datetime(2025, 7, 2, 0, 0, 0, tzinfo=timezone.utc)
 

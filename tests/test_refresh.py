@@ -5,7 +5,8 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
-from supplymart.plans import refresh
+from supplymart.plans import refresh, resumable
+from supplymart.plans.versions import Versions
 from supplymart.plans.warehouse import Warehouse
 from supplymart.schemas import SPECS
 
@@ -97,3 +98,28 @@ def test_published_tables_answer_sql(spark, tmp_path, scratch_dir):
     for table, rows in clean_tables().items():
         assert counts[f"raw.{table}"] == counts[f"staging.stg_{table}"] == len(rows)
     assert counts["marts.dim_supplier"] == 10 and min(counts.values()) > 0
+
+
+def test_a_resumed_day_gives_the_same_marts(spark, tmp_path, scratch_dir):
+    source = _deliver(spark, tmp_path / "deliveries", clean_tables())
+    run = lambda **k: resumable.resumable_refresh(spark, source, scratch_dir, now=NOW, **k).orderBy("step_no").collect()
+    first = run(stop_after="land_shipments")
+    assert [r.attempts for r in first] == [1] * 6 + [0] * 9 and first[6].status == "not_run"
+    second = run()
+    assert [r.attempts for r in second] == [0] * 6 + [1] * 9 and {r.status for r in second} == {"done"}
+    assert Warehouse(spark, scratch_dir).read("marts", "kpi_supplier_scorecard").where("otd_rate = 1.0").count() == 10
+
+
+def test_a_publication_killed_before_its_commit_leaves_all_old_marts(spark, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, scratch_dir)
+    wh.publish({name: wh.write_mart(spark.range(1), name) for name in ("a", "b")})
+    new = {name: wh.write_mart(spark.range(2), name) for name in ("a", "b")}
+    with monkeypatch.context() as patch:
+        patch.setattr(Versions, "commit", lambda *_: 1 / 0)  # stands for the end of the process
+        try:
+            wh.publish(new)
+        except ZeroDivisionError:
+            pass
+    assert [wh.read("marts", name).count() for name in ("a", "b")] == [1, 1]
+    wh.publish(new)
+    assert [wh.read("marts", name).count() for name in ("a", "b")] == [2, 2]
