@@ -1,9 +1,10 @@
-"""Find benchmark passages in documents by selected shingles and exact shingle similarity.
+"""Find benchmark passages in documents by SimHash windows and exact shingle similarity.
 
-A window that is similar enough to a benchmark item can lack only a small part of the item's shingles. So of
-each item one shingle more than that part is selected, and every such window holds at least one of them.
-Documents are searched for the selected shingles; around each one found, the exact similarity of all windows
-is computed at once. No window within the similarity is missed.
+Every document is read through sliding windows. A window's 64-bit SimHash over its word pairs is held against the
+fingerprints of the benchmark items in a multi-index: the bits are cut into four blocks, and a table for each
+block tells how far each of its values is from the nearest item's. No item can be nearer than the sum of these,
+so no fingerprint within the radius is missed. Around each window found this way the exact similarity of all
+windows of the item's length is computed at once.
 """
 
 from __future__ import annotations
@@ -20,10 +21,18 @@ from supplymart.llm.words import PUNCTUATION, mix, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+#: Bits in which a window may differ from an item's.
+RADIUS = 10
+#: Windows start at every fourth word; an item is entered with four successive windows at its start and
+#: at its end, so one of them always falls on a window of the document.
+STRIDE = 4
+#: Window sizes in word pairs. An item takes the largest that leaves room for its successive windows. Items of
+#: `LONG` pairs or more take windows of half their length, so that an edit in one half leaves the other as it was.
+SIZES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192)
+LONG = 24
 #: Items compared in one pass over the documents; a larger benchmark takes several passes.
 ITEMS_A_PASS = 5_000
-#: Leading bits of a shingle's hash by which most shingles that no item has selected are passed over.
-_FILTER_BITS = 22
+_BLOCKS = 4
 _HITS = "array<struct<item_id: long, similarity: double, first_word: int>>"
 
 
@@ -35,6 +44,23 @@ def _runs(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def _fingerprints(pairs: np.ndarray, sizes: list[int], stride: int = STRIDE):
+    """Yield each window size and the SimHashes of its windows: the bits that over half the word pairs have.
+
+    The counts of a window are the sums of two smaller ones: 2n = n + n and 3n = 2n + n.
+    """
+    counts = {1: np.unpackbits(pairs.view(np.uint8).reshape(-1, 8), axis=1)}
+    for size in SIZES[: SIZES.index(sizes[-1]) + 1]:
+        if size > len(pairs):
+            return
+        if size > 1:
+            first = size // 2 if size & (size - 1) == 0 else size // 3 * 2
+            rest = counts[size - first]
+            counts[size] = counts[first][: len(pairs) - size + 1] + rest[first : first + len(pairs) - size + 1]
+        if size in sizes:
+            yield size, np.packbits(counts[size][::stride] > size // 2, axis=1).view(np.uint64)[:, 0]
+
+
 class Item:
     """The shingles of a benchmark item, each with the number of times it occurs."""
 
@@ -42,16 +68,6 @@ class Item:
         self.size = len(shingles)
         self.values, self.counts = np.unique(shingles, return_counts=True)
 
-    def selected(self, items_with: np.ndarray) -> np.ndarray:
-        """Shingles of which every similar window has one: those that the fewest items have.
-
-        A window of similarity s shares at least s times the item's shingles, also where the end of the text
-        cuts it short.
-        """
-        order = np.argsort(items_with, kind="stable")
-        missing = np.cumsum(self.counts[order])
-        return self.values[order[: 1 + np.searchsorted(missing, (1 - SIMILARITY) * self.size + 1e-9, "right")]]
-
     def best_window(self, text: np.ndarray) -> tuple[float, int]:
         """The largest weighted Jaccard similarity of a window of the item's length, and where it begins.
 
@@ -73,50 +89,68 @@ class Item:
 
 
 class BenchmarkIndex:
-    """Benchmark items by their selected shingles."""
+    """Fingerprints of benchmark items by window size, with the block tables that find them."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         self.ids = ids
         words, bounds = word_hashes(pc.utf8_lower(pa.array(texts, pa.string())), PUNCTUATION)
         self.items = [Item(_runs(words[a:b], SHINGLE_WORDS)) for a, b in zip(bounds, bounds[1:], strict=False)]
-        none = np.zeros(0, np.uint64)
-        every, items_with = np.unique(np.concatenate([none, *(i.values for i in self.items)]), return_counts=True)
-        chosen = [i.selected(items_with[np.searchsorted(every, i.values)]) for i in self.items]
-        shingles = np.concatenate([none, *chosen])
-        order = np.argsort(shingles, kind="stable")
-        owners = np.repeat(np.arange(len(chosen)), np.array([len(c) for c in chosen], np.int64))
-        self.shingles, self.owners = shingles[order], owners[order]
-        self.maybe = np.zeros(1 << _FILTER_BITS, bool)
-        self.maybe[self.shingles >> np.uint64(64 - _FILTER_BITS)] = True
+        found: dict[int, dict[tuple[int, int], int]] = {}
+        for k, item in enumerate(self.items):
+            if item.size:
+                pairs = _runs(words[bounds[k] : bounds[k + 1]], 2)
+                room = len(pairs) // 2 if len(pairs) >= LONG else len(pairs) - STRIDE + 1
+                size = max(s for s in SIZES if s <= max(1, room))
+                [(_, prints)] = _fingerprints(pairs, [size], 1)
+                for at in {*range(STRIDE), *range(len(prints) - STRIDE, len(prints))}:
+                    found.setdefault(size, {})[k, at] = int(prints[at])
+        self.windows = {}
+        for size, entries in sorted(found.items()):
+            prints = np.array(list(entries.values()), np.uint64)
+            tables = np.full((_BLOCKS, 1 << 16), 64, np.uint8)
+            for block, values in enumerate(prints.view(np.uint16).reshape(-1, _BLOCKS).T):
+                tables[block, values] = 0
+            for bit in range(16):  # a value is one bit further away than its neighbours
+                tables = np.minimum(tables, tables[:, np.arange(1 << 16) ^ (1 << bit)] + np.uint8(1))
+            self.windows[size] = prints, list(entries), tables
 
     def hits(self, texts: pa.Array) -> list[dict[int, tuple[float, int]]]:
         """For each text: the items found, each with its best similarity and first word."""
         out: list[dict[int, tuple[float, int]]] = [{} for _ in range(len(texts))]
         words, bounds = word_hashes(pc.utf8_lower(texts), PUNCTUATION)
-        text = _runs(words, SHINGLE_WORDS)
-        at = np.flatnonzero(self.maybe[text >> np.uint64(64 - _FILTER_BITS)])
-        low, high = (np.searchsorted(self.shingles, text[at], side) for side in ("left", "right"))
-        own = np.searchsorted(bounds, at, "right") - 1
-        # A shingle may not reach into the next text.
-        number = np.where(at + SHINGLE_WORDS <= bounds[own + 1], high - low, 0)
-        place, row = np.repeat(at, number), np.repeat(own, number)
-        item = self.owners[np.repeat(low - np.cumsum(number) + number, number) + np.arange(len(place))]
-        order = np.lexsort((place, item, row))
-        place, row, item = place[order], row[order], item[order]
-        sizes = np.array([i.size for i in self.items], np.int64)
-        # Places of an item further apart than its length have no window in common.
-        new = np.ones(len(place), bool)
-        new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(place) >= sizes[item[1:]])
-        starts = np.flatnonzero(new)
-        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(place)], strict=False):
-            r, i = int(row[a]), int(item[a])
-            begin = max(int(place[a]) - self.items[i].size + 1, int(bounds[r]))
-            end = min(int(place[b - 1]) + self.items[i].size, int(bounds[r + 1]) - SHINGLE_WORDS + 1)
-            similarity, first = self.items[i].best_window(text[begin:end])
-            if similarity >= SIMILARITY and similarity > out[r].get(i, (0.0, 0))[0]:
-                out[r][i] = (similarity, begin + first - int(bounds[r]))
+        pairs, sizes, near = _runs(words, 2), list(self.windows), set()
+        step = 1 << 11  # the counts of so many windows stay in the processor's cache
+        for start in range(0, len(pairs) if sizes else 0, step):
+            for size, windows in _fingerprints(pairs[start : start + step + sizes[-1] - 1], sizes):
+                windows = windows[: step // STRIDE]
+                prints, places, tables = self.windows[size]
+                blocks = windows.view(np.uint16).reshape(-1, _BLOCKS)
+                least = tables[0][blocks[:, 0]]
+                for k in range(1, _BLOCKS):
+                    least = least + tables[k][blocks[:, k]]
+                maybe = np.flatnonzero(least <= RADIUS)
+                for at in range(0, len(prints), 1024):
+                    apart = np.bitwise_count(windows[maybe, None] ^ prints[None, at : at + 1024])
+                    if apart.size and apart.min() <= RADIUS:
+                        for w, p in zip(*np.nonzero(apart <= RADIUS), strict=True):
+                            item, offset = places[at + p]
+                            near.add((item, start + int(maybe[w]) * STRIDE - offset))
+        for item, place in sorted(near):
+            self._verify(item, place, words, bounds, out)
         return out
 
+    def _verify(self, item: int, place: int, words: np.ndarray, bounds: np.ndarray, out: list) -> None:
+        """Note the best window around `place`, where the item should begin."""
+        own = self.items[item]
+        text = int(np.searchsorted(bounds, min(max(place, 0) + own.size // 2, len(words) - 1), "right")) - 1
+        begin = max(place - own.size // 2, int(bounds[text]))
+        end = min(place + 2 * own.size + own.size // 2, int(bounds[text + 1]))
+        around = _runs(words[begin:end], SHINGLE_WORDS)
+        if len(around):
+            similarity, first = own.best_window(around)
+            if similarity >= SIMILARITY and similarity > out[text].get(item, (0.0, 0))[0]:
+                out[text][item] = (similarity, begin + first - int(bounds[text]))
+
 
 def _hits_column(index: BenchmarkIndex):
     """A column function: the benchmark items found in a text."""

@@ -33,8 +33,12 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _HEX_ANY = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{2}){32,}(?![0-9A-Za-z])")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n(?!-----)[A-Za-z0-9+/_-]+)*={0,2}")
-_LINE = re.compile(r"[^\r\n=]+")
+# Lines of base64, also indented ones and those of a JSON string, where a line break is written as \\n.
+_BASE64 = re.compile(
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}"
+    r"(?:(?:\r?\n|(?:\\+r)?\\+n)[ \t]*(?!-----)[A-Za-z0-9+/_-]+)*={0,2}"
+)
+_BREAK = re.compile(r"(?:\\+[rn]|[\s=])+")
 _OPENSSH = b"openssh-key-v1\0"
 _OPENSSH_64 = base64.b64encode(_OPENSSH).decode()
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_.-])ey[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
@@ -102,6 +106,18 @@ def _key_size(data: bytes) -> int:
     return at
 
 
+def _lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Start and end of the lines of a candidate."""
+    if text[start - 1 : start] == "\\" and text[start] in "rn":
+        start += 1  # the letter belongs to a line break
+    out = []
+    for found in _BREAK.finditer(text, start, end):
+        if found.start() > start:
+            out.append((start, found.start()))
+        start = found.end()
+    return [*out, (start, end)] if start < end else out
+
+
 def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of every key in base64.
 
@@ -109,7 +125,7 @@ def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
     before and after it do no harm.
     """
     for m in _BASE64.finditer(text):
-        runs = [r.span() for r in _LINE.finditer(text, *m.span())]
+        runs = _lines(text, *m.span())
         plain = "".join([text[a:b] for a, b in runs])
         offsets = [0, *accumulate(b - a for a, b in runs)]
         done = 0

@@ -95,7 +95,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", u
     hashes = F.transform("keys", lambda k: F.xxhash64(k)), F.transform("keys", lambda k: F.xxhash64(k, F.lit(1)))
     possible = found.select("host", "path", "keys", F.explode(passing(*hashes)).alias("at"))
     fitting = possible.select("host", "path", F.col("keys")[F.col("at")].alias("key")).join(listed, "key")
-    best = fitting.groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), F.char_length("rule")).alias("best"))
+    rank = F.struct(F.char_length("rule"), F.col("verdict") == "allow", "rule")
+    best = fitting.groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), rank).alias("best"))
     return rows.join(best, ["host", "path"], "left").select(
         id_column, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict")
     )
