@@ -74,27 +74,14 @@ class Boundaries:
 
 
 @lru_cache(1)
-def _tokenizer(path: str):
-    """The tokenizer of a file, a memory of its words, and the names of its added tokens."""
+def _memory(path: str) -> WordMemory:
+    """The tokenizer of a file with a memory of its words. Names of added tokens in a text are ordinary text."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    memory = WordMemory(lambda p: (x.ids for x in tokenizer.encode_batch_fast(p, add_special_tokens=False)))
-    return tokenizer, memory, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-
-
-def _encoded(texts: list[str], path: str) -> list[bytes]:
-    """The ids of each text. A text that names an added token is encoded whole, as the name is one token."""
-    tokenizer, memory, names = _tokenizer(path)
-    naming = [k for k, text in enumerate(texts) if any(name in text for name in names)]
-    whole = tokenizer.encode_batch_fast([texts[k] for k in naming], add_special_tokens=False)
-    for k in naming:
-        texts[k] = ""
-    out = memory.encode(texts)
-    for k, found in zip(naming, whole, strict=True):
-        out[k] = np.array(found.ids, "<u4").tobytes()
-    return out
+    tokenizer.encode_special_tokens = True
+    return WordMemory(lambda p: (x.ids for x in tokenizer.encode_batch_fast(p, add_special_tokens=False)))
 
 
 def _segment(number: int, doc_ids: list, ids: list[bytes]) -> pa.RecordBatch:
@@ -115,7 +102,7 @@ def _segments(batches: Iterator[pa.RecordBatch], path: str, end: int) -> Iterato
 
     number, held, doc_ids, ids = 0, 0, [], []
     for batch in chunks(batches, "text", 2 << 20):
-        encoded = _encoded(pc.fill_null(batch["text"], "").to_pylist(), path)
+        encoded = _memory(path).encode(pc.fill_null(batch["text"], "").to_pylist())
         for doc_id, own in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
             doc_ids.append(doc_id)
             ids.append(own + end.to_bytes(4, "little"))
