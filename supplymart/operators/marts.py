@@ -123,7 +123,7 @@ def fct_inventory_daily(snapshots: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def _delivery_parts(shipments_fact: DataFrame, *keys) -> DataFrame:
+def delivery_parts(shipments_fact: DataFrame, *keys) -> DataFrame:
     return shipments_fact.groupBy(*keys).agg(
         F.count("*").alias("shipment_count"),
         count_true("is_on_time").alias("_on_time"),
@@ -132,13 +132,13 @@ def _delivery_parts(shipments_fact: DataFrame, *keys) -> DataFrame:
     )
 
 
-def _fill_parts(lines_fact: DataFrame, *keys) -> DataFrame:
+def fill_parts(lines_fact: DataFrame, *keys) -> DataFrame:
     return lines_fact.groupBy(*keys).agg(
         F.sum("received_qty").alias("_received"), F.sum("ordered_qty").alias("_ordered")
     )
 
 
-def _quality_parts(inspections_fact: DataFrame, *keys) -> DataFrame:
+def quality_parts(inspections_fact: DataFrame, *keys) -> DataFrame:
     return inspections_fact.groupBy(*keys).agg(
         F.sum("defect_qty").alias("_defects"), F.sum("inspected_qty").alias("_inspected")
     )
@@ -163,10 +163,10 @@ def kpi_supplier_scorecard(
     )
     joined = (
         supplier_dim.select("supplier_id", "supplier_name", "tier", "country", "promised_lead_time_days")
-        .join(_delivery_parts(shipments_fact, "supplier_id"), "supplier_id", "left")
-        .join(_fill_parts(lines_fact, "supplier_id"), "supplier_id", "left")
+        .join(delivery_parts(shipments_fact, "supplier_id"), "supplier_id", "left")
+        .join(fill_parts(lines_fact, "supplier_id"), "supplier_id", "left")
         .join(cycle, "supplier_id", "left")
-        .join(_quality_parts(inspections_fact, "supplier_id"), "supplier_id", "left")
+        .join(quality_parts(inspections_fact, "supplier_id"), "supplier_id", "left")
     )
     score = composite_score(
         F.col("_on_time"),
@@ -207,9 +207,9 @@ def kpi_supplier_monthly(shipments_fact: DataFrame, lines_fact: DataFrame, inspe
     def month(c: str):
         return F.trunc(F.col(c), "month").alias("month")
 
-    delivery = _delivery_parts(shipments_fact, "supplier_id", month("received_date"))
-    fill = _fill_parts(lines_fact.where(F.col("received_date").isNotNull()), "supplier_id", month("received_date"))
-    quality = _quality_parts(inspections_fact, "supplier_id", month("inspection_date"))
+    delivery = delivery_parts(shipments_fact, "supplier_id", month("received_date"))
+    fill = fill_parts(lines_fact.where(F.col("received_date").isNotNull()), "supplier_id", month("received_date"))
+    quality = quality_parts(inspections_fact, "supplier_id", month("inspection_date"))
     grain = (
         delivery.select("supplier_id", "month")
         .unionByName(fill.select("supplier_id", "month"))

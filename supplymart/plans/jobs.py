@@ -488,6 +488,19 @@ def stockout_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def kpi_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return A.kpi_drilldown(m.dim_supplier, m.fct_shipments, m.fct_purchase_order_lines, m.fct_quality_inspections)
+
+
+def stock_reconciliation(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stock that doesn't add up, stored as a mart."""
+    m = _model(spark, source_dir)
+    snapshots = m.stg("inventory_snapshots", ["on_hand_qty", "daily_demand_qty"])
+    found = A.stock_reconciliation(snapshots, m.stg("shipment_lines", ["sku_id", "received_qty", "received_date"]))
+    return _warehouse(spark, warehouse).replace(found, "stock_reconciliation")
+
+
 def lead_time_forecast(
     spark: SparkSession, source_dir: str, warehouse: str | None = None, learn_until: date = settings.HOLDOUT_START
 ) -> DataFrame:

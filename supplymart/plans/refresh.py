@@ -150,17 +150,8 @@ def export_csv_tables(
         current = model.current(t.name)
         rows = current if include_landed_at else current.drop("_landed_at")
         path = f"{out}/{t.name}.csv"
-        write_csv_table(rows, path)
-        entries.append((t.name, path))
-    listing = spark.createDataFrame(entries, "table_name string, path string")
-    counts = reduce(
-        DataFrame.unionByName,
-        [
-            spark.read.text(p).agg(F.count("*").alias("lines")).select(F.lit(n).alias("table_name"), "lines")
-            for n, p in entries
-        ],
-    )
-    return listing.join(counts, "table_name")
+        entries.append((t.name, path, write_csv_table(rows, path)))
+    return spark.createDataFrame(entries, "table_name string, path string, row_count bigint")
 
 
 def daily_refresh(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import csv
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,8 +84,8 @@ def csv_deliveries(spark: SparkSession, path: str, table: str, landed_at=None) -
     return rows.withColumn(LANDED_AT, stamp)
 
 
-def write_csv_table(df: DataFrame, path: str, banner: str = BANNER) -> None:
-    """Write ``df`` as CSV part files, each with the banner line and a header row.
+def write_csv_table(df: DataFrame, path: str, banner: str = BANNER) -> int:
+    """Write ``df`` as CSV part files, each with the banner line and a header row; returns the rows, counted on the way.
 
     Values are rendered by Spark's CSV writer (quoted where needed, booleans as
     ``true``/``false``, dates ISO).  Each task writes its own part file, so the
@@ -102,7 +102,8 @@ def write_csv_table(df: DataFrame, path: str, banner: str = BANNER) -> None:
     line = F.to_csv(F.struct(*[F.col(c) for c in df.columns]), options)
     # Within a task the lower 33 bits of the row number count from 0.
     first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
-    numbered = df.select(line.alias("line"), first.alias("first"))
+    seen = Observation()
+    numbered = df.select(line.alias("line"), first.alias("first")).observe(seen, F.count(F.lit(1)).alias("rows"))
     framed = numbered.select(F.explode(F.when(F.col("first"), F.array(*top, "line")).otherwise(F.array("line"))).alias("value"))
     framed.write.mode("overwrite").text(path)
     spark = df.sparkSession
@@ -111,3 +112,5 @@ def write_csv_table(df: DataFrame, path: str, banner: str = BANNER) -> None:
         spark.createDataFrame([(banner,), (",".join(df.columns),)], "value string").coalesce(1).write.mode(
             "overwrite"
         ).text(path)
+        return 0
+    return seen.get["rows"]
