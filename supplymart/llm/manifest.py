@@ -68,9 +68,10 @@ def leaf_digest(changed_text: Column | None = None) -> Column:
 def _numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
     """The leaves with `at`, their place in their `tree`, and `size`, the number of leaves there.
 
-    The rows are sorted by ranges, so that a large tree is spread over many tasks, and counted by task.
+    The rows are sorted by ranges, so that a large tree is spread over many tasks, and counted by task. The
+    first column of `order` is enough for the ranges.
     """
-    ordered = leaves.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
+    ordered = leaves.repartitionByRange("tree", order[0]).sortWithinPartitions("tree", *order)
     ordered = stored(ordered.withColumn("row", F.monotonically_increasing_id()), "ordered")
     task = F.shiftright("row", 33).alias("task")
     runs = ordered.groupBy("tree", task).agg(F.min("row").alias("first"), F.count("*").alias("rows"))
