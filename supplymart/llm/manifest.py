@@ -190,4 +190,5 @@ def check_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     text = F.when(altered, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
     found = document_proofs(table(spark, sf_dir, "documents"), text)
-    return found.withColumn("proof_sha256", F.sha2("proof", 256)).drop("proof")
+    proof = F.sha2("proof", 256).alias("proof_sha256")
+    return found.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
