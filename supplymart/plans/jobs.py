@@ -10,6 +10,7 @@ DataFrames; mart jobs return the table as stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
 from functools import reduce
 
@@ -20,11 +21,12 @@ from supplymart import settings
 from supplymart.operators import analytics as A
 from supplymart.operators import audits as U
 from supplymart.operators import forecasts as P
+from supplymart.operators import history as H
 from supplymart.operators import operations as O
 from supplymart.operators import quality as Q
 from supplymart.plans.model import SupplyChainModel
 from supplymart.plans.warehouse import Warehouse
-from supplymart.schemas import TABLES
+from supplymart.schemas import SPECS, TABLES
 from supplymart.session import new_run_folder
 from supplymart.sources.tables import read_all_deliveries, read_deliveries
 
@@ -453,6 +455,27 @@ def supplier_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.supplier_history(read_deliveries(spark, source_dir, "suppliers"))
 
 
+def scorecard_history(spark: SparkSession, source_dir: str, days: Sequence[date] = settings.HISTORY_DAYS) -> DataFrame:
+    """The supplier scorecard as it stood when each of ``days`` began, from what had landed by then.
+
+    All days go through one plan: ids are dated, so the scorecard's joins and sums keep the days apart.
+    """
+    m = _model(spark, source_dir)
+    tables = [t for t in SPECS if t not in ("inventory_snapshots", "material_flow_events")]
+    dated = {t: H.with_dated_ids(H.rows_as_of(m.deliveries(t), SPECS[t], days), SPECS[t]) for t in tables}
+    frequent = [H.dated_id(day, sku) for day in days for sku in m.frequent("sku_id")]
+    return H.scorecard_history(SupplyChainModel(dated, frequent={"sku_id": frequent}).kpi_supplier_scorecard)
+
+
+def inventory_value_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return H.inventory_value_monthly(m.stg("inventory_snapshots", ["on_hand_qty", "daily_demand_qty"]), m.deliveries("skus"))
+
+
+def landing_health_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.landing_health_daily(read_all_deliveries(spark, source_dir))
+
+
 def carrier_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.carrier_on_time(_model(spark, source_dir).fct_shipments)
 

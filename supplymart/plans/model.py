@@ -30,13 +30,19 @@ class SupplyChainModel:
 
     Built either from delivery logs (reduced to current rows on first use) or
     from tables that already hold current rows, such as landed raw tables.
+    ``frequent`` names known frequent values of key columns, so that they aren't looked for.
     """
 
-    def __init__(self, current: dict[str, DataFrame] | None = None, deliveries: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        current: dict[str, DataFrame] | None = None,
+        deliveries: dict[str, DataFrame] | None = None,
+        frequent: dict[str, list] | None = None,
+    ):
         self._given = dict(current or {})
         self._deliveries = dict(deliveries or {})
         self._cache: dict[tuple, DataFrame] = {}
-        self._frequent: dict[str, list] = {}
+        self._frequent = dict(frequent or {})
 
     @classmethod
     def from_deliveries(cls, deliveries: dict[str, DataFrame]) -> SupplyChainModel:

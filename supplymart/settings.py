@@ -17,6 +17,9 @@ PERIOD_END = date(2025, 7, 1)
 HOLDOUT_START = date(2025, 6, 1)
 FORECAST_END = date(2025, 8, 1)
 
+# The days for which past scorecards are reported: the starts of eight months.
+HISTORY_DAYS = tuple(date(2025, month, 1) for month in range(2, 10))
+
 # The time at which freshness is judged in the standard reporting run.
 AS_OF = datetime(2025, 7, 2, 0, 0, 0, tzinfo=timezone.utc)
 

@@ -61,6 +61,8 @@ KEYS = {
     "stockout_episodes": ["sku_id", "start_date"],
     "supplier_spend_monthly": ["supplier_id", "month"],
     "redelivery_report": ["table_name"],
+    "inventory_value_monthly": ["category", "month"],
+    "landing_health_daily": ["table_name", "landed_date"],
     "supplier_history": ["supplier_id", "valid_from"],
     "stg_suppliers": ["supplier_id"],
     "stg_skus": ["sku_id"],

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from supplymart.operators import analytics as A
 from supplymart.operators import audits, intermediate, marts
+from supplymart.schemas import SUPPLIERS
 
 D = [date(2025, 3, d) for d in range(1, 30)]  # D[k] is March k + 1
 
@@ -112,3 +113,24 @@ def test_drilldown_sums_facts_before_it_divides(spark):
     assert len({r[0] for r in found}) == 8
     for level in {r[0] for r in found}:
         assert [sum(r[k] for r in found if r[0] == level) for k in (4, 5)] == [3, 5]
+
+
+def test_supplier_versions_and_redeliveries(spark):
+    def at(day):
+        return datetime(2025, 3, day)
+
+    def delivery(supplier, tier, day):
+        return (supplier, "Name", None, tier, None, 7, None, at(day))
+
+    # S is repeated exactly, delivered again unchanged, changes its tier, loses it, and gets its first one back.
+    deliveries = spark.createDataFrame(
+        [delivery("S", "one", 1), delivery("S", "one", 1), delivery("S", "one", 2), delivery("S", "two", 3), delivery("S", None, 4),
+         delivery("S", "one", 5), delivery("T", None, 2), delivery("T", None, 3)],
+        SUPPLIERS.landed_schema(),
+    )
+    history = A.supplier_history(deliveries).select("supplier_id", "valid_from", "valid_to", "is_current", "tier")
+    assert rows(history, "supplier_id", "valid_from") == [
+        ("S", at(1), at(3), False, "one"), ("S", at(3), at(4), False, "two"), ("S", at(4), at(5), False, None), ("S", at(5), None, True, "one"),
+        ("T", at(2), None, True, None),
+    ]
+    assert rows(audits.redelivery_report({"suppliers": deliveries}), "table_name") == [("suppliers", 8, 7, 2, 1)]
