@@ -7,6 +7,10 @@ wins on reading), so no streaming state store and no watermark is needed and lat
 events are always applied.  A batch replayed after a restart from the checkpoint
 adds rows that the table has already, which turns the at-least-once
 ``foreachBatch`` sink into an exactly-once table.
+
+A micro-batch takes all files that have arrived since the last one.  Each batch
+has a fixed cost, and keeping totals up to date looks through the event table
+once a batch, so a backlog taken file by file would cost its size squared.
 """
 
 from __future__ import annotations
@@ -23,16 +27,18 @@ EVENTS = MATERIAL_FLOW_EVENTS.name
 TOTALS = "throughput"
 
 
-def read_event_files(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_event_files(
+    spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Parquet event files of ``folder`` matching ``file_glob`` as a stream, in arrival order.
 
-    A match may be a file or a folder of part files.
+    A match may be a file or a folder of part files.  ``max_files_per_trigger``
+    limits the files of a micro-batch, for shorter batches with more work in all.
     """
-    return (
-        spark.readStream.schema(MATERIAL_FLOW_EVENTS.landed_schema())
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(f"{folder.rstrip('/')}/{file_glob}")
-    )
+    stream = spark.readStream.schema(MATERIAL_FLOW_EVENTS.landed_schema())
+    if max_files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def flow_throughput(events: DataFrame) -> DataFrame:

@@ -65,3 +65,14 @@ def test_a_folder_of_part_files_is_streamed_like_a_single_file(spark, scratch_di
     stream = read_event_files(spark, str(tmp_path), "material_flow_events*.parquet")
     start_event_landing(stream, wh, f"{scratch_dir}/_checkpoints/events").awaitTermination()
     assert _rows(wh.read("raw", "material_flow_events")) == _rows(latest_rows(events, MATERIAL_FLOW_EVENTS.key))
+
+
+def test_a_backlog_of_files_is_one_batch(spark, scratch_dir, tmp_path):
+    events = read_deliveries(spark, scale_dir("sf0.001"), "material_flow_events")
+    events.repartition(6).write.parquet(str(tmp_path / "material_flow_events.parquet"))
+    wh = Warehouse(spark, scratch_dir)
+    stream = read_event_files(spark, str(tmp_path), "material_flow_events*.parquet")
+    query = start_event_landing(stream, wh, f"{scratch_dir}/_checkpoints/events")
+    query.awaitTermination()
+    assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
+    assert len(wh.batches("material_flow_events")) == 1
