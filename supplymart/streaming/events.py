@@ -77,14 +77,18 @@ def land_with_throughput(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """
     spark, log = warehouse.spark, warehouse.batches(EVENTS) or []
     kept = [b for b in log if b.kind == TOTALS]
-    before = warehouse.read("raw", EVENTS) if log else spark.createDataFrame([], batch.schema)
-    if kept:
-        before = before.join(batch.select("event_id").distinct(), "event_id", "left_semi").select(*batch.columns)
-    after = latest_rows(before.unionByName(batch), MATERIAL_FLOW_EVENTS.key)
-    # Without totals so far, everything that the table holds is new to them.
-    changes = throughput_changes(before if kept else before.limit(0), after)
+    landed, _ = warehouse.write_deliveries(EVENTS, batch)
+    after = new = warehouse.read_batches(EVENTS, [landed])
+    before = new.limit(0)
+    if any(b.kind != TOTALS for b in log):
+        stored = warehouse.read("raw", EVENTS)
+        if kept:
+            before = stored = stored.join(new.select("event_id"), "event_id", "left_semi").select(*new.columns)
+        # Without totals so far, everything that the table holds is new to them.
+        after = latest_rows(stored.unionByName(new), MATERIAL_FLOW_EVENTS.key)
+    changes = throughput_changes(before, after)
     changed = warehouse.write_batch(EVENTS, TOTALS, changes)
-    warehouse.append(EVENTS, batch, changed)
+    warehouse.commit_batch(EVENTS, landed, changed)
     changes = spark.read.schema(changes.schema).parquet(*[b.folder for b in (*kept, changed)])
     return warehouse.replace(throughput_totals(changes), "flow_throughput_daily_stream")
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from tables import scale_dir
 
 from supplymart.operators.current import latest_rows
 from supplymart.plans.warehouse import Warehouse
 from supplymart.schemas import MATERIAL_FLOW_EVENTS
 from supplymart.sources.tables import read_deliveries
+from supplymart.streaming import events as streaming
 from supplymart.streaming.events import flow_throughput, read_event_files, start_event_landing
 
 
@@ -76,3 +78,17 @@ def test_a_backlog_of_files_is_one_batch(spark, scratch_dir, tmp_path):
     query.awaitTermination()
     assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
     assert len(wh.batches("material_flow_events")) == 1
+
+
+@pytest.mark.parametrize("files", [None, 2])
+def test_first_totals_come_from_the_landed_batch(spark, scratch_dir, tmp_path, monkeypatch, files):
+    reduced = []
+    monkeypatch.setattr(streaming, "latest_rows", lambda *a: reduced.append(1) or latest_rows(*a))
+    events = read_deliveries(spark, scale_dir("sf0.001"), "material_flow_events")
+    events.repartition(6).write.parquet(str(tmp_path / "material_flow_events.parquet"))
+    wh = Warehouse(spark, scratch_dir)
+    stream = read_event_files(spark, str(tmp_path), "material_flow_events*.parquet", files)
+    start_event_landing(stream, wh, f"{scratch_dir}/_checkpoints/events", throughput=True).awaitTermination()
+    assert len(reduced) == (2 if files else 0)  # only later batches are compared with stored events
+    expected = flow_throughput(latest_rows(events, MATERIAL_FLOW_EVENTS.key))
+    assert _rows(wh.read("marts", "flow_throughput_daily_stream")) == _rows(expected)
