@@ -9,10 +9,12 @@ JSON object each fail the batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplymart.operators.current import supplied_flag
+from supplymart.operators.current import PLACE, supplied_flag
 from supplymart.schemas import LANDED_AT, spec
 
 
@@ -29,21 +31,29 @@ def parse_payloads(payloads: DataFrame, table: str, landed_at=None, value_column
     return parsed.select(*cols, stamp.alias(LANDED_AT), F.map_keys("_m").alias("_fields"))
 
 
-def unknown_fields(batch: DataFrame, table: str) -> list[str]:
-    """Field names in a parsed batch that the table does not declare.
+def check_fields(batch: DataFrame, table: str) -> bool:
+    """Fail on field names that the table does not declare; tell whether every record of a parsed batch has all columns.
 
-    Only the distinct field names reach the driver: a handful of strings,
-    however many records there are.
+    One pass over the records.  Only unknown names reach the driver, each once.
     """
-    known = {*spec(table).column_names, LANDED_AT}  # a stray stamp is ignored: landing sets its own
-    names = batch.select(F.explode("_fields").alias("f")).distinct().collect()
-    return sorted(r["f"] for r in names if r["f"] not in known)
+    s = spec(table)
+    known = F.array(*[F.lit(c) for c in (*s.column_names, LANDED_AT)])  # a stray stamp is ignored: landing sets its own
+    whole = reduce(Column.__and__, [F.col(supplied_flag(c)) for c in s.column_names])
+    names = batch.select(F.explode_outer(F.array_except("_fields", known)).alias("unknown"), whole.alias("whole"))
+    found = names.groupBy("unknown").agg(F.bool_and("whole").alias("whole")).collect()
+    unknown = sorted(r["unknown"] for r in found if r["unknown"] is not None)
+    if unknown:
+        raise ValueError(f"unknown field(s) {unknown} in records of {table}")
+    return bool(found) and all(r["whole"] for r in found)
 
 
 def read_record_payloads(spark: SparkSession, path: str, table: str, landed_at=None) -> DataFrame:
-    """JSON-lines payload files as a delivery batch of ``table``; unknown fields are an error."""
+    """JSON-lines payload files as a delivery batch of ``table``; unknown fields are an error.
+
+    If every record has all columns, they are whole deliveries, which land as plain rows.  Either way the later
+    of two records of a key counts.
+    """
     batch = parse_payloads(spark.read.text(path), table, landed_at)
-    unknown = unknown_fields(batch, table)
-    if unknown:
-        raise ValueError(f"unknown field(s) {unknown} in records of {table}")
+    if check_fields(batch, table):
+        return batch.select(*spec(table).column_names, LANDED_AT, F.monotonically_increasing_id().alias(PLACE))
     return batch.drop("_fields")

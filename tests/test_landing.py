@@ -188,3 +188,14 @@ def test_records_that_are_no_json_fail(spark, tmp_path, scratch_dir):
     (tmp_path / "records.json").write_text('{"supplier_id": "S1", "tier": "x"}\n{"supplier_id": "S2", "ti\n')  # cut off on purpose
     with pytest.raises(Exception, match="(?i)malformed|failfast"):
         jobs.land_records(spark, str(tmp_path), "suppliers", scratch_dir)
+
+
+@pytest.mark.parametrize("tail, kind", [("", "rows"), ('{"supplier_id": "S2", "tier": "x"}\n', "patches")])
+def test_records_with_all_columns_land_as_rows(spark, tmp_path, scratch_dir, tail, kind):
+    record = '{"supplier_id": "S1", "supplier_name": "%s", "country": null, "tier": "x", "category": "c", '
+    record += '"promised_lead_time_days": "3", "onboarded_date": null}\n'
+    (tmp_path / "records.json").write_text(record % "zz" + record % "aa" + tail)
+    landed = rows_by_id(jobs.land_records(spark, str(tmp_path), "suppliers", scratch_dir))
+    assert landed["S1"]["supplier_name"] == "aa"  # the later record counts
+    assert landed["S1"]["promised_lead_time_days"] == 3 and len(landed) == (2 if tail else 1)
+    assert [b.kind for b in Warehouse(spark, scratch_dir).batches("suppliers")] == [kind]
