@@ -84,12 +84,13 @@ def csv_deliveries(spark: SparkSession, path: str, table: str, landed_at=None) -
     return rows.withColumn(LANDED_AT, stamp)
 
 
-def write_csv_table(df: DataFrame, path: str, banner: str = BANNER) -> int:
+def write_csv_table(df: DataFrame, path: str, banner: str = BANNER, compression: str = "none") -> int:
     """Write ``df`` as CSV part files, each with the banner line and a header row; returns the rows, counted on the way.
 
     Values are rendered by Spark's CSV writer (quoted where needed, booleans as
     ``true``/``false``, dates ISO).  Each task writes its own part file, so the
-    export is as parallel as the table.
+    export is as parallel as the table.  ``compression`` is a codec of Spark's text
+    writer, such as ``gzip``; the reader goes by the files' endings.
     """
     options = {
         "nullValue": "",
@@ -105,12 +106,12 @@ def write_csv_table(df: DataFrame, path: str, banner: str = BANNER) -> int:
     seen = Observation()
     numbered = df.select(line.alias("line"), first.alias("first")).observe(seen, F.count(F.lit(1)).alias("rows"))
     framed = numbered.select(F.explode(F.when(F.col("first"), F.array(*top, "line")).otherwise(F.array("line"))).alias("value"))
-    framed.write.mode("overwrite").text(path)
+    framed.write.mode("overwrite").text(path, compression=compression)
     spark = df.sparkSession
     if spark.read.text(path).isEmpty():
         # An empty table is exported as the banner and header alone.
         spark.createDataFrame([(banner,), (",".join(df.columns),)], "value string").coalesce(1).write.mode(
             "overwrite"
-        ).text(path)
+        ).text(path, compression=compression)
         return 0
     return seen.get["rows"]

@@ -67,3 +67,12 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "b.csv").write_text("supplier_name,tier,supplier_id\nTwo,approved,S2\n")
     found = _land(spark, tmp_path)
     assert [(r["supplier_name"], r["tier"]) for _, r in sorted(found.items())] == [("One", None), ("Two", "approved")]
+
+
+def test_a_compressed_drop_is_read_like_a_plain_one(spark, tmp_path):
+    rows = [("S1", 'a "quoted", name'), ("S2", None), ("S3", "two\nlines")]
+    df = spark.createDataFrame(rows, "supplier_id string, supplier_name string")
+    path = str(tmp_path / "drop.csv")
+    assert write_csv_table(df, path, compression="gzip") == 3
+    assert list((tmp_path / "drop.csv").glob("part-*.gz")) and not list((tmp_path / "drop.csv").glob("part-*.txt"))
+    assert sorted(map(tuple, read_csv_drop(spark, path).collect())) == rows
