@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from struct import pack
@@ -29,9 +28,14 @@ from supplymart.llm.words import text_slices
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _LEAF_BYTES = 7
-_LOOSE_SPACE = re.compile(r" (?=\s)")
-#: Pieces that a worker remembers with their tokens at most: about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+#: Bytes of words and their tokens that a worker remembers at most: about 40 a word.
+REMEMBERED_BYTES = 32 << 20
+#: Bytes of text that are encoded at once.
+SLICE_BYTES = 4 << 20
+_LETTERS = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_NO_LETTERS = ~_LETTERS & (np.arange(256) < 128)
+#: Bytes that begin no white space. Some from 0x80 on begin white space and letters alike.
+_NEVER_SPACE = np.array([b > 32 and b not in (0x7F, 0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
 
 
 class BytePairEncoder:
@@ -90,41 +94,58 @@ class BytePairEncoder:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def _pieces(stretch: str) -> Sequence[str]:
-    """The pieces of a stretch of text; the common case of a word and a full stop or comma needs no search."""
-    if stretch[:1] == " " and stretch[-1] in ".," and stretch[1:-1].isalpha():
-        return stretch[:-1], stretch[-1]
-    return SPLIT.findall(stretch)
+def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a piece surely ends. Gives all stretches in order, and where those of each text begin and end.
+
+    A piece ends between an ASCII letter and another ASCII character, and before a space that no further
+    white space follows. In other places a stretch may hold several pieces.
+    """
+    texts = texts.cast(pa.large_binary())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+    padded = np.append(data, np.zeros(2, np.uint8))
+    word_follows = _NEVER_SPACE[padded[1:]]
+    word_follows[bounds[1:] - 1] = False  # nothing follows the last byte of a text
+    cut = (padded[:-1] == ord(" ")) & word_follows
+    cut[1:] |= _LETTERS[padded[:-2]] & _NO_LETTERS[padded[1:-1]]
+    cut[bounds] = True
+    at = np.flatnonzero(cut)
+    found = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)])
+    return found, np.searchsorted(at, bounds)
 
 
 class WordMemory:
-    """Token ids of texts, with those of the pieces met so far kept.
+    """Token ids of texts, with those of the stretches met so far kept.
 
-    A text may be cut before each space that no further white space follows: the pieces on both sides
-    stay the same. Such stretches repeat often, so their ids are looked up; only new pieces are encoded.
+    Most stretches are words that repeat often, so their ids are looked up, and only new ones are encoded. The
+    memory is two flat arrays, which take a fraction of the space of as many Python objects. When it
+    is full, it keeps what the latest texts used.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = REMEMBERED_WORDS):
-        self.encode_pieces, self.limit = encode_pieces, limit
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        cut = [
-            SPLIT.findall(t) if "\0" in t or _LOOSE_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts
-        ]
-        stretches = set().union(*cut)
-        split = {s: _pieces(s) for s in stretches.difference(self.known) if not (s[:1] == " " and s[1:].isalpha())}
-        new = list(stretches.difference(split).union(*split.values()).difference(self.known))
-        if len(self.known) + len(new) > self.limit and self.known:
-            self.known = {}
-            return self.encode(texts)
-        for piece, ids in zip(new, self.encode_pieces(new), strict=True):
-            self.known[piece] = pack(f"<{len(ids)}I", *ids)
-        found = {s: self.known[s] for s in stretches.difference(split)}
-        for stretch, pieces in split.items():
-            found[stretch] = b"".join([self.known[p] for p in pieces])
-        return [b"".join(map(found.__getitem__, own)) for own in cut]
+    def __init__(self, encode_stretches: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = REMEMBERED_BYTES):
+        self.encode_stretches, self.limit = encode_stretches, limit
+        self.known = self.ids = pa.array([], pa.large_binary())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as little-endian 32-bit integers. The texts hold no nulls."""
+        stretches, bounds = _stretches(texts)
+        place = pc.fill_null(pc.index_in(stretches, value_set=self.known), -1).to_numpy().copy()
+        missing = np.flatnonzero(place < 0)
+        if len(missing):
+            new = stretches.take(pa.array(missing)).dictionary_encode()
+            place[missing] = new.indices.to_numpy() + len(self.known)
+            words = new.dictionary.cast(pa.large_string()).to_pylist()
+            ids = pa.array((pack(f"<{len(x)}I", *x) for x in self.encode_stretches(words)), pa.large_binary())
+            self.known, self.ids = pa.concat_arrays([self.known, new.dictionary]), pa.concat_arrays([self.ids, ids])
+        found = self.ids.take(pa.array(place))
+        if self.known.nbytes + self.ids.nbytes > self.limit:
+            used = pa.array(np.unique(place))
+            self.known, self.ids = self.known.take(used), self.ids.take(used)
+        ends = np.append(0, np.cumsum(pc.binary_length(found).to_numpy()))[bounds]
+        return pa.Array.from_buffers(
+            pa.large_binary(), len(texts), [None, pa.py_buffer(ends), found.buffers()[2] or pa.py_buffer(b"")]
+        )
 
 
 @lru_cache(1)
@@ -137,13 +158,13 @@ def encoder(path: str) -> BytePairEncoder:
 @lru_cache(1)
 def _memory(path: str) -> WordMemory:
     own = encoder(path)
-    return WordMemory(lambda pieces: map(own.encode_piece, pieces))
+    return WordMemory(lambda found: ([i for p in SPLIT.findall(s) for i in own.encode_piece(p)] for s in found))
 
 
 def _encoded(texts: pa.Array, path: str) -> Iterator[bytes]:
     """The ids of each text; nulls count as empty."""
-    for piece in text_slices(texts, 2 << 20):
-        yield from _memory(path).encode(pc.fill_null(piece, "").to_pylist())
+    for piece in text_slices(texts, SLICE_BYTES):
+        yield from _memory(path).encode(pc.fill_null(piece, "")).to_pylist()
 
 
 def token_ids(path: str):

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from supplymart.llm.byte_pairs import WordMemory
+from supplymart.llm.byte_pairs import SLICE_BYTES, WordMemory
 from supplymart.llm.storage import table
 from supplymart.session import new_run_folder
 
@@ -81,7 +81,13 @@ def _memory(path: str) -> WordMemory:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return WordMemory(lambda p: (x.ids for x in tokenizer.encode_batch_fast(p, add_special_tokens=False)))
+
+    def encode(stretches: list[str]) -> Iterator[list[int]]:
+        for k in range(0, len(stretches), 10_000):
+            found = tokenizer.encode_batch_fast(stretches[k : k + 10_000], add_special_tokens=False)
+            yield from (x.ids for x in found)
+
+    return WordMemory(encode)
 
 
 def _segment(number: int, doc_ids: list, ids: list[bytes]) -> pa.RecordBatch:
@@ -101,8 +107,8 @@ def _segments(batches: Iterator[pa.RecordBatch], path: str, end: int) -> Iterato
     from supplymart.llm.words import chunks
 
     number, held, doc_ids, ids = 0, 0, [], []
-    for batch in chunks(batches, "text", 2 << 20):
-        encoded = _memory(path).encode(pc.fill_null(batch["text"], "").to_pylist())
+    for batch in chunks(batches, "text", SLICE_BYTES):
+        encoded = _memory(path).encode(pc.fill_null(batch["text"], "")).to_pylist()
         for doc_id, own in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
             doc_ids.append(doc_id)
             ids.append(own + end.to_bytes(4, "little"))
